@@ -231,3 +231,26 @@ def refresh_recommendations_after_events(spark: SparkSession, folder: str) -> Da
     return flat.join(tables.movies(spark, folder).select("item_id", "title"), "item_id", "left").select(
         "user_id", "rank", "item_id", "score", "title"
     )
+
+
+def prepare_splits(spark: SparkSession, folder: str, mode: str = "random") -> DataFrame:
+    """Active-user filter and a seeded random (or time) split, kept as two tables.
+
+    Writes the train and test tables and a one-row report of kept users, kept rows and
+    side sizes; returns the rows of both stored tables with their side.
+    """
+    out = f"{run_folder(spark)}/prepared_{mode}"
+    split = prepare.prepare_splits(tables.ratings(spark, folder), MIN_USER_RATINGS, mode, TRAIN_SHARE, SEED)
+    for side in ("train", "test"):
+        sinks.write_table(split.filter(F.col("side") == side).drop("side"), f"{out}/{side}")
+    train = spark.read.parquet(f"{out}/train")
+    test = spark.read.parquet(f"{out}/test")
+    kept = prepare.filter_active_users(tables.ratings(spark, folder), MIN_USER_RATINGS)
+    report = kept.select(
+        F.count_distinct("user_id").alias("kept_users"),
+        F.count(F.lit(1)).alias("kept_rows"),
+        train.select(F.count(F.lit(1))).scalar().alias("train_rows"),
+        test.select(F.count(F.lit(1))).scalar().alias("test_rows"),
+    )
+    sinks.write_report(report, f"{out}/report")
+    return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
