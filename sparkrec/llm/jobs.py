@@ -64,6 +64,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
+    shared_dir(spark)
     left = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
@@ -79,6 +80,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte strings that an earlier one has."""
+    shared_dir(spark)
     left = suffix_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 

@@ -4,6 +4,7 @@ A *unit* is a byte or a word; a *window* is ``WINDOW`` consecutive units of one
 document. A unit is removed when a window covering it also starts in a document with a
 smaller ``doc_id``. The work is spread so that no task ever holds all copies of a text:
 
+0. Exact copies of a whole text are found by digest. Only the first of them is searched.
 1. Documents are dealt into chunks of bounded size. Every window names one *anchor*:
    the smallest hash among its short unit runs. Equal windows have equal anchors, and
    neighbouring windows mostly share one, so few anchors describe a document.
@@ -35,6 +36,7 @@ CROWDED = 2_000
 _EXCERPT = 32
 #: Units hashed at a time.
 _SLICE = 1 << 20
+_COPY, _ANCHOR = -2, -1
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLY = np.uint64(0x100000001B3)
@@ -191,6 +193,15 @@ def chunked(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     )
 
 
+def exact_copies(chunks: DataFrame) -> DataFrame:
+    """``chunk, doc_id`` of documents whose whole text a document with a smaller id has."""
+    digests = chunks.select("chunk", "doc_id", F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Checkpointed, the join reads two plain tables, so Spark can split a very common text.
+    first = first.filter("first < last").select(F.col("digest").alias("_digest"), "first").checkpoint()
+    return digests.join(first, F.col("digest") == F.col("_digest")).filter("doc_id > first").select("chunk", "doc_id")
+
+
 def mark_repeats(
     docs: DataFrame,
     units: Callable[[bytes], np.ndarray],
@@ -205,13 +216,16 @@ def mark_repeats(
     """Mark every document's repeated units and return ``doc_id`` plus ``finish``'s columns.
 
     ``units`` hashes a text's units, which ``split`` lists and ``join`` makes text again.
-    ``gram`` (a power of two) is the length of the runs that anchors are chosen from,
+    ``gram`` is the length of the runs that anchors are chosen from,
     ``resolve`` finds the first document of each window, and ``finish`` turns a text's
     units and the mask of removed ones into a row of ``schema``.
     """
     chunks = chunked(docs, chunk_bytes)
 
-    def anchors(part: pd.DataFrame) -> pd.DataFrame:
+    def anchors(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+        part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
+        if not len(part):
+            return pd.DataFrame({c: [] for c in ("anchor", "from_chunk", "docs")})
         number = np.unique(part["doc_id"], return_inverse=True)[1]
         found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for w in _windows(part["text"], units, gram):
@@ -241,8 +255,9 @@ def mark_repeats(
             "docs": docs_with[keep],
         }).to_batches()
 
-    def excerpts(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = _sorted_unsigned(known, "anchor")
+    def excerpts(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+        part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
+        known = _anchors_in(facts)
         ids, out = part["doc_id"].to_numpy(), []
         for w in _windows(part["text"], units, gram) if len(known) else ():
             e = _excerpts(w, known)
@@ -306,8 +321,12 @@ def mark_repeats(
             "first_doc": firsts[at[run]],
         }).to_batches()
 
-    def apply(part: pd.DataFrame, known: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-        known = _sorted_unsigned(known, "anchor")
+    def apply(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+        if not len(part):
+            return pd.DataFrame({c: [] for c in names})
+        known = _anchors_in(facts)
+        copies = part["doc_id"].isin(_of_kind(facts, _COPY)["id"]).to_numpy()
+        answer = facts[facts["begin"] >= 0].rename(columns={"id": "excerpt", "value": "first_doc"})
         ids = part["doc_id"].to_numpy()
         removed: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         answer = answer.sort_values("excerpt", ignore_index=True)
@@ -331,6 +350,7 @@ def mark_repeats(
         for k, text in enumerate(part["text"]):
             own = split(text)
             change = np.zeros(len(own) + 1, np.int32)
+            change[0] = copies[k] and len(own) >= WINDOW
             for begin, end in removed.get(k, ()):
                 np.add.at(change, begin, 1)
                 np.add.at(change, end, -1)
@@ -338,40 +358,41 @@ def mark_repeats(
         return pd.DataFrame(rows, columns=names)
 
     names = [c.split()[0] for c in f"doc_id long, {schema}".split(", ")]
-    counted = chunks.groupBy("chunk").applyInPandas(anchors, "anchor long, from_chunk int, docs long")
-    known = counted.repartition("anchor").mapInArrow(recurring, "chunk int, anchor long, docs long")
-    sent = (
-        chunks.groupBy("chunk")
-        .cogroup(known.groupBy("chunk"))
-        .applyInPandas(
+    # What a chunk must know arrives as one table; ``begin`` tells copies, anchors and answers apart.
+    copies = exact_copies(chunks).select(
+        F.col("chunk").alias("chunk"), F.col("doc_id").alias("id"), F.lit(_COPY).alias("begin"), F.lit(0).alias("end"), F.lit(0).cast("long").alias("value")
+    )
+
+    def with_facts(facts: DataFrame, run: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        return chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInPandas(run, schema)
+
+    known = (
+        with_facts(copies, anchors, "anchor long, from_chunk int, docs long")
+        .repartition("anchor")
+        .mapInArrow(recurring, "chunk int, anchor long, docs long")
+        .select("chunk", F.col("anchor").alias("id"), F.lit(_ANCHOR).alias("begin"), F.lit(0).alias("end"), F.col("docs").alias("value"))
+    )
+    answered = (
+        with_facts(
+            copies.unionAll(known),
             excerpts,
             "key long, excerpt long, from_chunk int, first_doc long, last_doc long, windows int, content binary",
         )
+        .repartition("key")
+        .mapInArrow(answers, "chunk int, excerpt long, begin int, end int, first_doc long")
     )
-    answered = sent.repartition("key").mapInArrow(
-        answers, "chunk int, excerpt long, begin int, end int, first_doc long"
-    )
-    # Anchors and answers of a chunk arrive as one table; ``kind`` tells them apart.
-    facts = known.select(
-        "chunk", F.col("anchor").alias("id"), F.lit(-1).alias("begin"), F.lit(-1).alias("end"), F.col("docs").alias("value")
-    ).unionAll(answered.select("chunk", F.col("excerpt").alias("id"), "begin", "end", F.col("first_doc").alias("value")))
+    out = with_facts(copies.unionAll(known).unionAll(answered), apply, f"doc_id long, {schema}")
+    return out.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_NO_ID))))
 
-    def split_and_apply(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        if not len(part):
-            return pd.DataFrame({c: [] for c in names})
-        is_anchor = facts["begin"] < 0
-        return apply(
-            part,
-            facts[is_anchor].rename(columns={"id": "anchor", "value": "docs"}),
-            facts[~is_anchor].rename(columns={"id": "excerpt", "value": "first_doc"}),
-        )
 
-    out = chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInPandas(split_and_apply, f"doc_id long, {schema}")
-    return out.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_NO_ID))))
+def _of_kind(facts: pd.DataFrame, kind: int) -> pd.DataFrame:
+    return facts[facts["begin"] == kind]
 
 
-def _sorted_unsigned(frame: pd.DataFrame, column: str) -> pd.DataFrame:
-    return frame.iloc[np.argsort(frame[column].to_numpy(np.int64).view(np.uint64))]
+def _anchors_in(facts: pd.DataFrame) -> pd.DataFrame:
+    """``anchor, docs``: a chunk's recurring anchors, ascending as unsigned numbers."""
+    known = _of_kind(facts, _ANCHOR).rename(columns={"id": "anchor", "value": "docs"})
+    return known.iloc[np.argsort(known["anchor"].to_numpy(np.int64).view(np.uint64))]
 
 
 def _shards(keys: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, int]]:

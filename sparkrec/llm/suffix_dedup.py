@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sparkrec.llm.repeats import WINDOW, byte_units, mark_repeats
 
 SHALLOW = 16
-_GRAM = 16
+_GRAM = 20
 
 
 def _word(text: np.ndarray, starts: np.ndarray, at: int, depth: int) -> np.ndarray:
