@@ -40,6 +40,8 @@ _COPY, _ANCHOR = -2, -1
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLY = np.uint64(0x100000001B3)
+#: Anchors are shuffled with 48 bits; two that fall together only cost a comparison more.
+_SHORT = np.uint64((1 << 48) - 1)
 
 Resolver = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -134,7 +136,7 @@ class _Windows:
         at = begins[part] + within
         self.doc = np.array([p[0] for p in parts])[part]
         self.start = np.array([p[1] for p in parts])[part] + within
-        self.anchor = sliding_min(mix(rolling(x, gram)), WINDOW - gram + 1)[at]
+        self.anchor = sliding_min(mix(rolling(x, gram)) & _SHORT, WINDOW - gram + 1)[at]
         self.content = mix(rolling(x, WINDOW)[at])
 
 
