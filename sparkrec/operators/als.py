@@ -124,11 +124,21 @@ def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 5) -> DataFr
 def save_model(model: ALSModel, path: str) -> None:
     """Persist the model's factors to ``path``, replacing an earlier model there."""
     model.write().overwrite().save(path)
+    _factor_counts(model).write.json(f"{path}/factor_counts")
 
 
 def load_model(path: str) -> ALSModel:
     """Restore a saved model; a missing or incomplete folder raises an error."""
-    return ALSModel.load(path)
+    model = ALSModel.load(path)
+    spark = model.userFactors.sparkSession
+    if _factor_counts(model).first() != spark.read.schema("users long, items long").json(f"{path}/factor_counts").first():
+        raise ValueError(f"the model in {path} is incomplete")
+    return model
+
+
+def _factor_counts(model: ALSModel) -> DataFrame:
+    users = model.userFactors.select(F.count(F.lit(1)).alias("users"))
+    return users.select("users", model.itemFactors.select(F.count(F.lit(1))).scalar().alias("items"))
 
 
 def clipped_errors(predictions: DataFrame, low: float = RATING_MIN, high: float = RATING_MAX) -> DataFrame:

@@ -1,14 +1,14 @@
 """Preparing ratings for modelling: cleaning, filtering and splitting.
 
-Every function maps DataFrames to DataFrames and triggers no job. Filters compare raw
-columns with literals so that they reach the Parquet scan; membership tests are semi
-joins, which AQE turns into broadcast joins at run time when the key side is small and
-splits when one key is hot.
+Every function maps DataFrames to DataFrames. Filters compare raw columns with literals so
+that they reach the Parquet scan. Membership tests are joins with a key table that is
+written first: AQE can then broadcast it if it is small, and split the rows of a hot key,
+which it cannot do while the keys are still being aggregated in the same plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.columns import (
@@ -18,6 +18,7 @@ from sparkrec.functions.columns import (
     on_half_step_scale,
     usable,
 )
+from sparkrec.session import cut_lineage
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -40,7 +41,7 @@ def filter_active_users(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
         .filter(F.col("n") >= min_ratings)
         .select("user_id")
     )
-    return ratings.join(active, "user_id", "left_semi")
+    return ratings.join(cut_lineage(active), "user_id", "left_semi")
 
 
 def split_boundary(date: str | int = DEFAULT_SPLIT_EPOCH) -> int:
@@ -73,26 +74,23 @@ def time_sides(ratings: DataFrame, date: str | int = DEFAULT_SPLIT_EPOCH) -> tup
     return ratings.filter(F.col("ts") < boundary), ratings.filter(F.col("ts") >= boundary)
 
 
-def random_side(ratio: float = 0.8, seed: int = 42, columns=RATING_COLUMNS) -> Column:
-    """'train' or 'test' from a seeded 64-bit hash of the row's own values.
+def random_split(ratings: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFrame:
+    """Label every row 'train' with probability ``ratio``, else 'test', independently of other rows.
 
-    The decision depends only on the seed and the row, never on partitioning or row
-    order, so a rerun on the same data (however partitioned) gives the same split.
+    The decision is a seeded 64-bit hash of the row's own values and of its number among
+    exact copies. It never depends on partitioning or row order, so a rerun on the same
+    data gives the same split, and copies of a row can fall on different sides.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    bucket = F.pmod(h, F.lit(1 << 32))
-    return F.when(bucket < F.lit(int(ratio * (1 << 32))), "train").otherwise("test")
-
-
-def random_split(ratings: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFrame:
-    """Label every row 'train' with probability ``ratio``, else 'test'."""
-    return ratings.withColumn("side", random_side(ratio, seed))
+    copies = Window.partitionBy(*RATING_COLUMNS).orderBy(F.lit(0))
+    h = F.xxhash64(F.lit(seed), *RATING_COLUMNS, F.row_number().over(copies))
+    side = F.when(F.pmod(h, F.lit(1 << 32)) < F.lit(int(ratio * (1 << 32))), "train").otherwise("test")
+    return ratings.withColumn("side", side)
 
 
 def random_sides(ratings: DataFrame, ratio: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """The train and test sides of ``random_split`` as two DataFrames."""
-    side = random_side(ratio, seed)
-    return ratings.filter(side == "train"), ratings.filter(side == "test")
+    split = random_split(ratings, ratio, seed)
+    return split.filter("side = 'train'").drop("side"), split.filter("side = 'test'").drop("side")
 
 
 def prepare_splits(
@@ -118,11 +116,11 @@ def attach_item_metadata(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def known_users(train: DataFrame) -> DataFrame:
-    return train.select("user_id").distinct()
+    return cut_lineage(train.select("user_id").distinct())
 
 
 def known_items(train: DataFrame) -> DataFrame:
-    return train.select("item_id").distinct()
+    return cut_lineage(train.select("item_id").distinct())
 
 
 def filter_known_pairs(train: DataFrame, test: DataFrame) -> DataFrame:

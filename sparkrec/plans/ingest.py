@@ -57,7 +57,7 @@ def ingest_rating_uploads(spark: SparkSession, folder: str) -> DataFrame:
     Also writes per-file counts of accepted and rejected lines. Returns the accepted
     rows read back from the store.
     """
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     accepted, rejected = csv_records.parse_rating_uploads(tables.csv_lines(spark, folder))
     _write_by_file(accepted, f"{out}/ratings_store")
     _write_by_file(rejected, f"{out}/ratings_quarantine")
@@ -74,7 +74,7 @@ def ingest_rating_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_tag_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Accept valid tag records into the tag store; quarantine the rest."""
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     accepted, rejected = csv_records.parse_tag_uploads(tables.csv_lines(spark, folder))
     _write_by_file(accepted, f"{out}/tags_store")
     _write_by_file(rejected, f"{out}/tags_quarantine")
@@ -88,7 +88,7 @@ def ingest_catalogue_update(spark: SparkSession, folder: str) -> DataFrame:
     take the newest complete one), so a stop mid-write never leaves a half-replaced
     catalogue; the update is idempotent, so a rerun writes the same catalogue.
     """
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     valid, rejected = csv_records.parse_catalogue_update(tables.csv_lines(spark, folder))
     merged = csv_records.merge_catalogue(tables.movies(spark, folder), valid)
     sinks.write_table(rejected, f"{out}/catalogue_quarantine")
@@ -101,7 +101,7 @@ def merge_rating_events(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = prepare.dedupe_ratings(tables.ratings(spark, folder))
     feed = events.distinct_events(tables.rating_events(spark, folder))
     merged = events.merge_events(snapshot, feed)
-    path = f"{run_folder(spark)}/current_ratings"
+    path = f"{run_folder(spark, folder)}/current_ratings"
     sinks.write_table(merged, path)
     return spark.read.parquet(path)
 
@@ -110,7 +110,7 @@ def write_top_items_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the top-10 items (at least 50 ratings) as one CSV file and read it back."""
     top = profile.top_items(tables.ratings(spark, folder), tables.movies(spark, folder), n=10, min_ratings=50)
     rows = top.select("item_id", "title", "num_ratings", "avg_rating")
-    path = f"{run_folder(spark)}/top_items_csv"
+    path = f"{run_folder(spark, folder)}/top_items_csv"
     sinks.write_single_csv(rows, path)
     sinks.write_single_csv(rows, path)
     return sinks.read_top_items_csv(spark, path)
@@ -118,14 +118,14 @@ def write_top_items_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_recs_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write the popularity lists as nested Parquet and read them back."""
-    path = f"{run_folder(spark)}/popularity_recs_parquet"
+    path = f"{run_folder(spark, folder)}/popularity_recs_parquet"
     sinks.write_recs_parquet(popularity_recommendations(spark, folder), path)
     return sinks.read_recs_parquet(spark, path)
 
 
 def write_recs_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Write the popularity lists as JSON lines and read them back."""
-    path = f"{run_folder(spark)}/popularity_recs_jsonl"
+    path = f"{run_folder(spark, folder)}/popularity_recs_jsonl"
     sinks.write_recs_jsonl(popularity_recommendations(spark, folder), path)
     return sinks.read_recs_jsonl(spark, path)
 
@@ -174,7 +174,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the run report as JSON (twice, to show overwriting) and read it back."""
-    path = f"{run_folder(spark)}/run_report"
+    path = f"{run_folder(spark, folder)}/run_report"
     report = run_report(spark, folder)
     sinks.write_report(report, path)
     sinks.write_report(report, path)

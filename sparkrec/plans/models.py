@@ -101,7 +101,7 @@ def als_mean_fallback_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_als_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted ALS model (twice, to show overwriting) and read its factors back."""
-    path = f"{run_folder(spark)}/als_model"
+    path = f"{run_folder(spark, folder)}/als_model"
     model = fitted_als(spark, folder)
     als.save_model(model, path)
     als.save_model(model, path)
@@ -110,14 +110,14 @@ def save_als_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_als_model(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the saved ALS model from its folder and list its factors."""
-    path = f"{run_folder(spark)}/als_model_for_loading"
+    path = f"{run_folder(spark, folder)}/als_model_for_loading"
     als.save_model(fitted_als(spark, folder), path)
     return als.factors(als.load_model(path))
 
 
 def rescore_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score the time-mode test side again with the model read back from its folder."""
-    path = f"{run_folder(spark)}/als_model_for_rescoring"
+    path = f"{run_folder(spark, folder)}/als_model_for_rescoring"
     als.save_model(fitted_als(spark, folder), path)
     loaded = als.load_model(path)
     split = prepare.prepare_splits(tables.ratings(spark, folder), mode="time")
@@ -130,7 +130,7 @@ def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the long form read back from the Parquet output.
     """
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     recs = als.recommend_all_users(fitted_als(spark, folder), n=K)
     sinks.write_recs_parquet(recs, f"{out}/recommendations_parquet")
     sinks.write_recs_jsonl(recs, f"{out}/recommendations_jsonl")
@@ -147,7 +147,7 @@ def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """18-setting ALS grid on the time split; the best model is kept and results written."""
     train, valid = usable_time_sides(spark, folder)
     best, results = tuning.grid_search(train, valid)
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     als.save_model(best, f"{out}/als_grid_best_model")
     sinks.write_report(results, f"{out}/als_grid_results")
     return results
@@ -155,14 +155,14 @@ def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_sensitivity_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """One-parameter ALS sweeps on the default preparation; results written by sweep."""
-    split = prepare.prepare_splits(prepare.usable_rows(tables.ratings(spark, folder)))
+    split = prepare.usable_rows(prepare.prepare_splits(tables.ratings(spark, folder)))
     train = split.filter(F.col("side") == "train").drop("side")
     test = split.filter(F.col("side") == "test").drop("side")
     results = tuning.sensitivity_sweep(train, test)
     grouped = results.groupBy("param").agg(
         F.array_sort(F.collect_list(F.struct("value", "rmse"))).alias("results")
     )
-    sinks.write_report(grouped, f"{run_folder(spark)}/als_sensitivity")
+    sinks.write_report(grouped, f"{run_folder(spark, folder)}/als_sensitivity")
     return results
 
 

@@ -76,7 +76,7 @@ EXPERIMENT_SCHEMA = StructType(
 def experiment_run(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, prepare, score the mean baseline and ALS, publish lists, model and report."""
     started = time.time()
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     ratings = tables.ratings(spark, folder)
     movies = tables.movies(spark, folder)
     stats = profile.dataset_stats(ratings, movies).first()
@@ -145,7 +145,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         train.unpersist()
         test.unpersist()
     result = spark.createDataFrame([tuple(r) for r in rows], COMPARISON_SCHEMA)
-    path = f"{run_folder(spark)}/comparison/report"
+    path = f"{run_folder(spark, folder)}/comparison/report"
     sinks.write_report(result, path)
     return sinks.read_report(spark, path, COMPARISON_SCHEMA)
 
@@ -170,7 +170,7 @@ CLUSTER_SCHEMA = StructType(
 def cluster_als_run(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster job: counts, active-user filter, random split, ALS, publish everything."""
     started = time.time()
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     ratings = tables.ratings(spark, folder)
     movies = tables.movies(spark, folder)
     counts = ratings.select(
@@ -212,7 +212,7 @@ def refresh_recommendations_after_events(spark: SparkSession, folder: str) -> Da
     Returns the new lists with titles. The merged ratings are written as the new
     current table first, so the fit reads a stable input with a short lineage.
     """
-    out = run_folder(spark)
+    out = run_folder(spark, folder)
     snapshot = prepare.dedupe_ratings(tables.ratings(spark, folder))
     merged = events.merge_events(snapshot, events.distinct_events(tables.rating_events(spark, folder)))
     sinks.write_table(merged, f"{out}/refresh/current_ratings")
@@ -239,7 +239,7 @@ def prepare_splits(spark: SparkSession, folder: str, mode: str = "random") -> Da
     Writes the train and test tables and a one-row report of kept users, kept rows and
     side sizes; returns the rows of both stored tables with their side.
     """
-    out = f"{run_folder(spark)}/prepared_{mode}"
+    out = f"{run_folder(spark, folder)}/prepared_{mode}"
     split = prepare.prepare_splits(tables.ratings(spark, folder), MIN_USER_RATINGS, mode, TRAIN_SHARE, SEED)
     for side in ("train", "test"):
         sinks.write_table(split.filter(F.col("side") == side).drop("side"), f"{out}/{side}")

@@ -8,6 +8,7 @@ we create a private folder, so a laptop or a test run works without setup.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,16 +39,22 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def run_folder(spark: SparkSession) -> str:
-    """A folder under the shared folder that belongs to this session only.
+def tables_folder(spark: SparkSession, folder: str) -> str:
+    """The place under the shared folder for what jobs derive from the tables in ``folder``."""
+    name = folder.rstrip("/")
+    return f"{shared_dir(spark)}/sparkrec/{name.rpartition('/')[2]}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
-    Query jobs that write tables and read them back put their output here, so a
-    rerun never touches folders that another session wrote.
+
+def run_folder(spark: SparkSession, folder: str) -> str:
+    """A place for this session's output from the tables in ``folder``.
+
+    Query jobs that write tables and read them back put their output here, so a rerun never
+    touches what another session wrote, and results of two table folders never mix.
     """
     key = id(spark.sparkContext)
     if key not in _RUN_FOLDERS:
-        _RUN_FOLDERS[key] = f"{shared_dir(spark)}/sparkrec-run-{uuid.uuid4().hex[:12]}"
-    return _RUN_FOLDERS[key]
+        _RUN_FOLDERS[key] = f"run-{uuid.uuid4().hex[:12]}"
+    return f"{tables_folder(spark, folder)}/{_RUN_FOLDERS[key]}"
 
 
 def cut_lineage(df, eager: bool = True):
