@@ -84,16 +84,15 @@ def ingest_tag_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_catalogue_update(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the catalogue update into the catalogue and publish a new version.
 
-    Each run writes a complete new catalogue version under its own folder (readers
-    take the newest complete one), so a stop mid-write never leaves a half-replaced
-    catalogue; the update is idempotent, so a rerun writes the same catalogue.
+    Each run writes a complete new version and then makes it current, so a stop
+    mid-write leaves the old catalogue; a rerun publishes the same catalogue again.
     """
     out = run_folder(spark, folder)
     valid, rejected = csv_records.parse_catalogue_update(tables.csv_lines(spark, folder))
     merged = csv_records.merge_catalogue(tables.movies(spark, folder), valid)
     sinks.write_table(rejected, f"{out}/catalogue_quarantine")
-    sinks.write_table(merged, f"{out}/catalogue/version=1")
-    return spark.read.parquet(f"{out}/catalogue").filter(F.col("version") == 1).select("item_id", "title", "genres")
+    sinks.publish_version(merged, f"{out}/catalogue")
+    return sinks.read_current(spark, f"{out}/catalogue").select("item_id", "title", "genres")
 
 
 def merge_rating_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +111,6 @@ def write_top_items_csv(spark: SparkSession, folder: str) -> DataFrame:
     rows = top.select("item_id", "title", "num_ratings", "avg_rating")
     path = f"{run_folder(spark, folder)}/top_items_csv"
     sinks.write_single_csv(rows, path)
-    sinks.write_single_csv(rows, path)
     return sinks.read_top_items_csv(spark, path)
 
 
@@ -173,9 +171,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the run report as JSON (twice, to show overwriting) and read it back."""
+    """Write the run report as JSON and read it back."""
     path = f"{run_folder(spark, folder)}/run_report"
-    report = run_report(spark, folder)
-    sinks.write_report(report, path)
-    sinks.write_report(report, path)
+    sinks.write_report(run_report(spark, folder), path)
     return sinks.read_report(spark, path, RUN_REPORT_SCHEMA)

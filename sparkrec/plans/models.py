@@ -100,11 +100,9 @@ def als_mean_fallback_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_als_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted ALS model (twice, to show overwriting) and read its factors back."""
+    """Save the fitted ALS model and read its factors back."""
     path = f"{run_folder(spark, folder)}/als_model"
-    model = fitted_als(spark, folder)
-    als.save_model(model, path)
-    als.save_model(model, path)
+    als.save_model(fitted_als(spark, folder), path)
     return als.factors(als.load_model(path))
 
 
@@ -128,19 +126,15 @@ def rescore_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Top-10 lists of every ALS user, written as nested Parquet and JSON lines.
 
-    Returns the long form read back from the Parquet output.
+    The lists are worked out once; the JSON lines and the returned rows come from the
+    Parquet output.
     """
     out = run_folder(spark, folder)
     recs = als.recommend_all_users(fitted_als(spark, folder), n=K)
     sinks.write_recs_parquet(recs, f"{out}/recommendations_parquet")
-    sinks.write_recs_jsonl(recs, f"{out}/recommendations_jsonl")
-    back = sinks.read_recs_parquet(spark, f"{out}/recommendations_parquet")
-    return back.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.item_id").alias("item_id"),
-        F.col("r.rating").alias("score"),
-    )
+    published = sinks.read_ranked_recs(spark, f"{out}/recommendations_parquet")
+    sinks.write_recs_jsonl(published, f"{out}/recommendations_jsonl")
+    return published
 
 
 def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Profiling and preparation jobs over a folder of rating-store tables.
 
 Each job takes a SparkSession and the folder holding the tables and returns the
-result DataFrame without running it. The SQL files in ``sql/`` state the same
+result DataFrame. The SQL files in ``sql/`` state the same
 results in plain SQL and serve as test oracles.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkrec.operators import prepare, profile
-from sparkrec.sources import tables
+from sparkrec.session import run_folder
+from sparkrec.sources import sinks, tables
 
 
 def usable_time_sides(spark: SparkSession, folder: str, date=prepare.DEFAULT_SPLIT_EPOCH):
@@ -142,5 +144,16 @@ def dedupe_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rating row with its rejection reason, or NULL when clean."""
-    return prepare.validate_ratings(tables.ratings(spark, folder), tables.movies(spark, folder))
+    """Every rating row with its rejection reason, or NULL when clean.
+
+    One pass writes clean rows to the partition ``rejected=false``, the validated table,
+    and the others with their reason to ``rejected=true``, the quarantine. The number of
+    rows for each reason goes to a report. Returns the stored rows of both.
+    """
+    out = f"{run_folder(spark, folder)}/validation"
+    checked = prepare.validate_ratings(tables.ratings(spark, folder), tables.movies(spark, folder))
+    flagged = checked.withColumn("rejected", F.col("reason").isNotNull())
+    sinks.write_table(flagged, f"{out}/ratings", partition_by=["rejected"])
+    stored = spark.read.schema(flagged.schema).parquet(f"{out}/ratings")
+    sinks.write_report(stored.groupBy("reason").count(), f"{out}/counts")
+    return stored.drop("rejected")

@@ -220,15 +220,9 @@ def refresh_recommendations_after_events(spark: SparkSession, folder: str) -> Da
     model = als.fit_als(current, als.AlsSettings(seed=SEED))
     recs = als.recommend_all_users(model, n=K)
     sinks.write_recs_parquet(recs, f"{out}/refresh/recommendations_parquet")
-    sinks.write_recs_jsonl(recs, f"{out}/refresh/recommendations_jsonl")
-    lists = sinks.read_recs_parquet(spark, f"{out}/refresh/recommendations_parquet")
-    flat = lists.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.item_id").alias("item_id"),
-        F.col("r.rating").alias("score"),
-    )
-    return flat.join(tables.movies(spark, folder).select("item_id", "title"), "item_id", "left").select(
+    published = sinks.read_ranked_recs(spark, f"{out}/refresh/recommendations_parquet")
+    sinks.write_recs_jsonl(published, f"{out}/refresh/recommendations_jsonl")
+    return published.join(tables.movies(spark, folder).select("item_id", "title"), "item_id", "left").select(
         "user_id", "rank", "item_id", "score", "title"
     )
 

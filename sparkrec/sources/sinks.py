@@ -1,11 +1,13 @@
 """Writers for published results, each with a matching reader.
 
-Every writer overwrites its target folder and raises on failure; executors write their
+Every writer but ``publish_version`` overwrites its target folder, and all raise on failure; executors write their
 own part files, so nothing passes through the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -100,6 +102,16 @@ def read_recs_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECS_PARQUET_SCHEMA).parquet(path)
 
 
+def read_ranked_recs(spark: SparkSession, path: str) -> DataFrame:
+    """Lists written by ``write_recs_parquet`` as ``user_id, rank, item_id, score`` again."""
+    return read_recs_parquet(spark, path).select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
+        "user_id",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("r.item_id").alias("item_id"),
+        F.col("r.rating").alias("score"),
+    )
+
+
 def write_recs_jsonl(recs: DataFrame, path: str) -> None:
     """JSON lines: ``user_id`` and a best-first list of ``{item_id, score}``."""
     nested_lists(recs, "score", "double").write.mode("overwrite").json(path)
@@ -124,3 +136,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new version of the table at ``path``, then make it the current one.
+
+    The switch is one appended row, so a stop at any point leaves a complete table
+    current. Earlier versions stay for those who still read them.
+    """
+    version = uuid.uuid4().hex
+    df.write.parquet(f"{path}/versions/{version}")
+    entry = df.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(f"{path}/published")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The version of the table at ``path`` that was published last."""
+    newest = spark.read.parquet(f"{path}/published").orderBy(F.desc("published_at"), F.desc("version")).first()
+    return spark.read.parquet(f"{path}/versions/{newest.version}")
