@@ -2,7 +2,8 @@
 
 Models are fitted on the train side of the time split of usable rows (2018-01-01
 UTC). A fitted model is remembered for the lifetime of the SparkContext, keyed by the
-table folder and settings, so several jobs over the same data share one fit.
+table folder, its rating files and the settings, so several jobs over the same data share
+one fit and changed ratings get a new one.
 """
 
 from __future__ import annotations
@@ -20,9 +21,15 @@ THRESHOLD = 4.0
 _FITTED: dict = {}
 
 
+def _rating_files(spark: SparkSession, folder: str):
+    """A figure that changes when any file of the ratings table does; reads no column."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tables.ratings(spark, folder).select(F.sum(file.cast("decimal(20,0)"))).first()[0]
+
+
 def fitted_als(spark: SparkSession, folder: str, settings: als.AlsSettings = als.AlsSettings()):
     """The ALS model of the time-split train side, fitted once per context."""
-    key = ("als", id(spark.sparkContext), folder, settings)
+    key = ("als", id(spark.sparkContext), folder, _rating_files(spark, folder), settings)
     if key not in _FITTED:
         train, _ = usable_time_sides(spark, folder)
         _FITTED[key] = als.fit_als(train, settings)
@@ -30,7 +37,7 @@ def fitted_als(spark: SparkSession, folder: str, settings: als.AlsSettings = als
 
 
 def fitted_biased_mf(spark: SparkSession, folder: str):
-    key = ("bmf", id(spark.sparkContext), folder)
+    key = ("bmf", id(spark.sparkContext), folder, _rating_files(spark, folder))
     if key not in _FITTED:
         train, _ = usable_time_sides(spark, folder)
         _FITTED[key] = biased_mf.fit(train)

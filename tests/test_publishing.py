@@ -35,6 +35,16 @@ def test_a_cut_among_many_equal_items_keeps_the_lowest_ids(spark):
     assert [(r.user_id, r.rank, r.item_id) for r in got] == [(u, k + 1, 100 + k) for u in (1, 2) for k in range(3)]
 
 
+def test_changed_ratings_get_a_new_model(spark, scratch_dir):
+    # Made-up ratings for the test, before 2018.
+    for n in (2, 3):
+        rows = [(u, 10 * u, 4.0, 1_000_000_000) for u in range(n)]
+        ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating float, ts long")
+        ratings.write.mode("overwrite").parquet(f"{scratch_dir}/ratings.parquet")
+        assert models.fitted_als(spark, scratch_dir).userFactors.count() == n
+        assert models.fitted_als(spark, scratch_dir) is models.fitted_als(spark, scratch_dir)
+
+
 def test_published_lists_agree(spark, sf001):
     recs = models.publish_recommendations(spark, sf001)
     expected = models.recommend_all_users(spark, sf001)
