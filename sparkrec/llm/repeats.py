@@ -154,18 +154,22 @@ def _windows(texts: pd.Series, units: Callable[[bytes], np.ndarray], gram: int)
         yield _Windows(parts, gram)
 
 
-def _excerpts(w: _Windows, recurring: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows that travel together: doc, start, windows, key, excerpt."""
-    none = pd.DataFrame({c: np.zeros(0, np.int64) for c in ("doc", "start", "windows", "key", "excerpt")})
-    known = recurring["anchor"].to_numpy().view(np.uint64)
-    if not len(known) or not len(w.anchor):
-        return none
-    at = np.minimum(np.searchsorted(known, w.anchor), len(known) - 1)
-    hit = np.flatnonzero(known[at] == w.anchor)
+def _excerpts(w: _Windows, anchors: pd.DataFrame, limit: int, others: bool = False) -> pd.DataFrame:
+    """Runs of windows that travel together: doc, start, windows, key, excerpt.
+
+    Windows of an anchor that more than ``limit`` documents share travel one by one. Only windows
+    of the given ``anchors`` are listed, unless ``others`` asks for the rest too.
+    """
+    known = anchors["anchor"].to_numpy().view(np.uint64)
+    found, crowded = np.zeros((2, len(w.anchor)), bool)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, w.anchor), len(known) - 1)
+        found = known[at] == w.anchor
+        crowded = found & (anchors["docs"].to_numpy()[at] > limit)
+    hit = np.arange(len(found)) if others else np.flatnonzero(found)
     if not len(hit):
-        return none
-    crowded = recurring["docs"].to_numpy()[at[hit]] > CROWDED
-    key = np.where(crowded, w.content[hit], w.anchor[hit])
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("doc", "start", "windows", "key", "excerpt")})
+    key = np.where(crowded[hit], w.content[hit], w.anchor[hit])
     new = np.ones(len(hit), bool)
     new[1:] = (key[1:] != key[:-1]) | (hit[1:] != hit[:-1] + 1) | (w.doc[hit[1:]] != w.doc[hit[:-1]])
     run = np.cumsum(new) - 1
@@ -223,6 +227,7 @@ def mark_repeats(
     units and the mask of removed ones into a row of ``schema``.
     """
     chunks = chunked(docs, chunk_bytes)
+    limit = CROWDED  # sent to the tasks with the functions below
 
     def anchors(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
         part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
@@ -262,7 +267,7 @@ def mark_repeats(
         known = _anchors_in(facts)
         ids, out = part["doc_id"].to_numpy(), []
         for w in _windows(part["text"], units, gram) if len(known) else ():
-            e = _excerpts(w, known)
+            e = _excerpts(w, known, limit)
             e["doc_id"] = ids[e["doc"].to_numpy(np.int64)]
             ranges = e.groupby("excerpt")["doc_id"].agg(["min", "max"])
             e = e.drop_duplicates("excerpt").merge(ranges, left_on="excerpt", right_index=True)
@@ -326,7 +331,7 @@ def mark_repeats(
     def apply(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
             return pd.DataFrame({c: [] for c in names})
-        known = _anchors_in(facts)
+        crowded = _anchors_in(facts)
         copies = part["doc_id"].isin(_of_kind(facts, _COPY)["id"]).to_numpy()
         answer = facts[facts["begin"] >= 0].rename(columns={"id": "excerpt", "value": "first_doc"})
         ids = part["doc_id"].to_numpy()
@@ -334,7 +339,7 @@ def mark_repeats(
         answer = answer.sort_values("excerpt", ignore_index=True)
         have = answer["excerpt"].to_numpy()
         for w in _windows(part["text"], units, gram) if len(have) else ():
-            e = _excerpts(w, known)
+            e = _excerpts(w, crowded, limit, others=True)
             lo = np.searchsorted(have, e["excerpt"].to_numpy(np.int64))
             hi = np.searchsorted(have, e["excerpt"].to_numpy(np.int64), "right")
             row = np.repeat(np.arange(len(e)), hi - lo)
@@ -383,7 +388,9 @@ def mark_repeats(
         .repartition("key")
         .mapInArrow(answers, "chunk int, excerpt long, begin int, end int, first_doc long")
     )
-    out = with_facts(copies.unionAll(known).unionAll(answered), apply, f"doc_id long, {schema}")
+    # An answer names its excerpt, so of the anchors only those that part windows are needed again.
+    crowded = known.filter(F.col("value") > limit)
+    out = with_facts(copies.unionAll(crowded).unionAll(answered), apply, f"doc_id long, {schema}")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_NO_ID))))
 
 
