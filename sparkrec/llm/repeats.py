@@ -22,6 +22,7 @@ smaller ``doc_id``. The work is spread so that no task ever holds all copies of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -124,23 +125,37 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cached_powers[0][:n], _cached_powers[1][:n]
 
 
-class _Windows:
-    """Windows of a slice of the chunk: document number, first unit, anchor, content hash."""
+class _Runs:
+    """Neighbouring windows with one anchor, in a slice of the chunk: document number, first unit, windows, anchor."""
 
     def __init__(self, parts: list[tuple[int, int, np.ndarray]], gram: int):
-        x = np.concatenate([p[2] for p in parts])
-        counts = np.array([max(0, len(p[2]) - WINDOW + 1) for p in parts])
-        begins = np.cumsum([0] + [len(p[2]) for p in parts])[:-1]
-        part = np.repeat(np.arange(len(parts)), counts)
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = begins[part] + within
+        self._units = np.concatenate([p[2] for p in parts])
+        anchor = sliding_min(mix(rolling(self._units, gram)) & _SHORT, WINDOW - gram + 1)
+        sizes = np.array([len(p[2]) for p in parts])
+        begin = np.cumsum(sizes) - sizes
+        end = begin + sizes - WINDOW + 1  # windows from here on would reach into the next part
+        new = np.ones(len(anchor), bool)
+        new[1:] = anchor[1:] != anchor[:-1]
+        new[begin] = new[end[:-1]] = True
+        at = np.flatnonzero(new)
+        windows = np.diff(np.append(at, len(anchor)))
+        part = np.searchsorted(begin, at, "right") - 1
+        inside = at < end[part]
+        self.at, self.windows, part = at[inside], windows[inside], part[inside]
+        self.anchor = anchor[self.at]
         self.doc = np.array([p[0] for p in parts])[part]
-        self.start = np.array([p[1] for p in parts])[part] + within
-        self.anchor = sliding_min(mix(rolling(x, gram)) & _SHORT, WINDOW - gram + 1)[at]
-        self.content = mix(rolling(x, WINDOW)[at])
+        self.start = np.array([p[1] for p in parts])[part] + self.at - begin[part]
+
+    @cached_property
+    def _whole(self) -> np.ndarray:
+        return rolling(self._units, WINDOW)
+
+    def content(self, at: np.ndarray) -> np.ndarray:
+        """Hash of the whole windows that begin at these units of the slice."""
+        return mix(self._whole[at])
 
 
-def _windows(texts: pd.Series, units: Callable[[bytes], np.ndarray], gram: int) -> Iterator[_Windows]:
+def _runs(texts: pd.Series, units: Callable[[bytes], np.ndarray], gram: int) -> Iterator[_Runs]:
     parts, size = [], 0
     for k, text in enumerate(texts):
         x = units(text)
@@ -148,14 +163,14 @@ def _windows(texts: pd.Series, units: Callable[[bytes], np.ndarray], gram: int)
             parts.append((k, a, x[a : a + _SLICE + WINDOW - 1]))
             size += len(parts[-1][2])
             if size >= _SLICE:
-                yield _Windows(parts, gram)
+                yield _Runs(parts, gram)
                 parts, size = [], 0
     if parts:
-        yield _Windows(parts, gram)
+        yield _Runs(parts, gram)
 
 
-def _excerpts(w: _Windows, anchors: pd.DataFrame, limit: int, others: bool = False) -> pd.DataFrame:
-    """Runs of windows that travel together: doc, start, windows, key, excerpt.
+def _excerpts(w: _Runs, anchors: pd.DataFrame, limit: int, others: bool = False) -> pd.DataFrame:
+    """Windows that travel together: doc, start, windows, key, excerpt.
 
     Windows of an anchor that more than ``limit`` documents share travel one by one. Only windows
     of the given ``anchors`` are listed, unless ``others`` asks for the rest too.
@@ -166,24 +181,20 @@ def _excerpts(w: _Windows, anchors: pd.DataFrame, limit: int, others: bool = Fal
         at = np.minimum(np.searchsorted(known, w.anchor), len(known) - 1)
         found = known[at] == w.anchor
         crowded = found & (anchors["docs"].to_numpy()[at] > limit)
-    hit = np.arange(len(found)) if others else np.flatnonzero(found)
-    if not len(hit):
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("doc", "start", "windows", "key", "excerpt")})
-    key = np.where(crowded[hit], w.content[hit], w.anchor[hit])
-    new = np.ones(len(hit), bool)
-    new[1:] = (key[1:] != key[:-1]) | (hit[1:] != hit[:-1] + 1) | (w.doc[hit[1:]] != w.doc[hit[:-1]])
-    run = np.cumsum(new) - 1
-    within = np.arange(len(hit)) - np.flatnonzero(new)[run]
-    first = np.flatnonzero(within % _EXCERPT == 0)
-    last = np.append(first[1:], len(hit)) - 1
-    windows = last - first + 1
-    excerpt = mix(w.content[hit[first]] + mix(w.content[hit[last]] + windows.astype(np.uint64)) * _ODD)
+    run = np.arange(len(found)) if others else np.flatnonzero(found)
+    most = np.where(crowded, 1, _EXCERPT)
+    pieces = -(-w.windows[run] // most[run])
+    run = np.repeat(run, pieces)
+    skip = (np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most[run]
+    windows = np.minimum(w.windows[run] - skip, most[run])
+    first = w.content(w.at[run] + skip)
+    last = w.content(w.at[run] + skip + windows - 1)
     return pd.DataFrame({
-        "doc": w.doc[hit[first]],
-        "start": w.start[hit[first]],
+        "doc": w.doc[run],
+        "start": w.start[run] + skip,
         "windows": windows,
-        "key": key[first].view(np.int64),
-        "excerpt": excerpt.view(np.int64),
+        "key": np.where(crowded[run], first, w.anchor[run]).view(np.int64),
+        "excerpt": mix(first + mix(last + windows.astype(np.uint64)) * _ODD).view(np.int64),
     })
 
 
@@ -235,11 +246,9 @@ def mark_repeats(
             return pd.DataFrame({c: [] for c in ("anchor", "from_chunk", "docs")})
         number = np.unique(part["doc_id"], return_inverse=True)[1]
         found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for w in _windows(part["text"], units, gram):
-            new = np.ones(len(w.anchor), bool)
-            new[1:] = (w.anchor[1:] != w.anchor[:-1]) | (w.doc[1:] != w.doc[:-1])
-            found.append(w.anchor[new])
-            owner.append(number[w.doc[new]])
+        for w in _runs(part["text"], units, gram):
+            found.append(w.anchor)
+            owner.append(number[w.doc])
         a, d = np.concatenate(found), np.concatenate(owner)
         order = np.lexsort((d, a))
         a, d = a[order], d[order]
@@ -266,7 +275,7 @@ def mark_repeats(
         part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
         known = _anchors_in(facts)
         ids, out = part["doc_id"].to_numpy(), []
-        for w in _windows(part["text"], units, gram) if len(known) else ():
+        for w in _runs(part["text"], units, gram) if len(known) else ():
             e = _excerpts(w, known, limit)
             e["doc_id"] = ids[e["doc"].to_numpy(np.int64)]
             ranges = e.groupby("excerpt")["doc_id"].agg(["min", "max"])
@@ -338,7 +347,7 @@ def mark_repeats(
         removed: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         answer = answer.sort_values("excerpt", ignore_index=True)
         have = answer["excerpt"].to_numpy()
-        for w in _windows(part["text"], units, gram) if len(have) else ():
+        for w in _runs(part["text"], units, gram) if len(have) else ():
             e = _excerpts(w, crowded, limit, others=True)
             lo = np.searchsorted(have, e["excerpt"].to_numpy(np.int64))
             hi = np.searchsorted(have, e["excerpt"].to_numpy(np.int64), "right")
