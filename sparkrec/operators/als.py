@@ -26,13 +26,14 @@ class AlsSettings:
     nonnegative: bool = True
     seed: int = 42
     cold_start: str = "drop"
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None  # by default one for each core, 10 at least
+    num_item_blocks: int | None = None
     checkpoint_interval: int = 10
 
 
-def build_als(settings: AlsSettings = AlsSettings()) -> ALS:
+def build_als(settings: AlsSettings, cores: int) -> ALS:
     """An unfitted explicit-feedback ALS estimator over ``user_id, item_id, rating``."""
+    blocks = max(10, cores)
     return ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -41,8 +42,8 @@ def build_als(settings: AlsSettings = AlsSettings()) -> ALS:
         implicitPrefs=False,
         seed=settings.seed,
         coldStartStrategy=settings.cold_start,
-        numUserBlocks=settings.num_user_blocks,
-        numItemBlocks=settings.num_item_blocks,
+        numUserBlocks=settings.num_user_blocks or blocks,
+        numItemBlocks=settings.num_item_blocks or blocks,
         checkpointInterval=settings.checkpoint_interval,
         userCol="user_id",
         itemCol="item_id",
@@ -61,7 +62,7 @@ def training_rows(train: DataFrame) -> DataFrame:
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit ALS on usable train rows."""
-    return build_als(settings).fit(training_rows(train))
+    return build_als(settings, train.sparkSession.sparkContext.defaultParallelism).fit(training_rows(train))
 
 
 def factors(model: ALSModel) -> DataFrame:

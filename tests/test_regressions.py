@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import als, knn, prepare
+from sparkrec.operators.monitoring import similarity_recall
 from sparkrec.session import run_folder, tables_folder
 from sparkrec.sources import csv_records
 
@@ -49,6 +50,14 @@ def test_sampled_similarity_keeps_strong_pairs(spark, sf001):
     assert len(strong.keys() - found.keys()) <= 0.01 * len(strong)
 
 
+def test_thinned_similarity_keeps_its_bounds(spark, sf01):
+    usable = "user_id is not null and item_id is not null and rating is not null"
+    cells = knn.matrix_cells(spark.read.parquet(f"{sf01}/ratings.parquet").filter(usable)).cache()
+    assert knn.thinned_cells(cells).count() < 0.99 * cells.count()
+    found = similarity_recall(cells, knn.item_similarity(cells), knn.approx_item_similarity(cells)).first()
+    assert found.n_strong > 0 and found.recall >= 0.99 and found.max_rel_error <= 0.1
+
+
 def test_partial_model_does_not_load(spark, scratch_dir):
     rows = [(u, i, float((u * i) % 5 + 1), 0) for u in range(12) for i in range(9)]
     model = als.fit_als(spark.createDataFrame(rows, "user_id long, item_id long, rating float, ts long"))
