@@ -222,6 +222,22 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(100 + k, k) for k in range(6)} | {(200, 7)}
 
 
+def test_items_are_found_among_much_repeated_text(spark):
+    shared_dir(spark)
+    rng = random.Random(9)
+    words = [f"{a}{b}{c}" for a in "bdfgklmn" for b in "aeiou" for c in ("st", "rk", "ld", "mp", "nt")]
+    items = [[rng.choice(words) + rng.choice(words) for _ in range(n)] for n in (5, 8, 15, 15, 20, 20, 30, 30, 45, 59, 59, 300)]
+    own = sorted({w for item in items for w in item})
+    repeated = [[rng.choice(own) for _ in range(64)] for _ in range(80)]
+    docs = [" ".join(repeated[k % 80]) for k in range(1_600)]
+    docs += [" ".join(repeated[k][:20] + item + repeated[k][20:]) for k, item in enumerate(items)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(1_600 + k, k, 1.0) for k in range(12)}
+
+
 def test_common_subsequence_length():
     assert decontamination.common_length(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_length(list("abc"), []) == 0
