@@ -83,6 +83,10 @@ def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 8 << 20) -> Dat
     no words; texts under 50 words stay whole; rows with the same ``doc_id`` count as one
     document; a null ``doc_id`` comes last.
     """
+    return _without_repeats(docs, chunk_bytes).drop("text_hash")
+
+
+def _without_repeats(docs: DataFrame, chunk_bytes: int = 8 << 20) -> DataFrame:
     return mark_repeats(
         docs,
         word_units,
@@ -102,10 +106,12 @@ def documents_without_repeats(docs: DataFrame) -> DataFrame:
     Documents without a repeated passage keep their text to the letter. A document that only
     repeats earlier ones stays, with an empty text.
     """
-    cut = remove_repeated_passages(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), "kept")
+    cut = _without_repeats(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
     text = F.coalesce("kept", "text")
+    # By text too: rows may share a doc_id, or have none.
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
     return (
-        docs.join(cut.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id"), "left")
+        docs.join(cut.dropDuplicates(["_id", "_hash"]), same, "left")
         .withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("long"))})
         .select(docs.columns)
     )

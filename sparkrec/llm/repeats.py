@@ -27,6 +27,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,12 +212,27 @@ def chunked(docs: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def exact_copies(chunks: DataFrame) -> DataFrame:
-    """``chunk, doc_id`` of documents whose whole text a document with a smaller id has."""
-    digests = chunks.select("chunk", "doc_id", F.sha2("text", 256).alias("digest"))
+    """``chunk, doc_id, text_hash`` of rows whose whole text a document with a smaller id has."""
+    digests = chunks.select("chunk", "doc_id", F.xxhash64("text").alias("text_hash"), F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Checkpointed, the join reads two plain tables, so Spark can split a very common text.
     first = first.filter("first < last").select(F.col("digest").alias("_digest"), "first").checkpoint()
-    return digests.join(first, F.col("digest") == F.col("_digest")).filter("doc_id > first").select("chunk", "doc_id")
+    return digests.join(first, F.col("digest") == F.col("_digest")).filter("doc_id > first").select("chunk", "doc_id", "text_hash")
+
+
+def text_hash(text: bytes) -> int:
+    """The same number as Spark's ``xxhash64``; tells rows with one ``doc_id`` apart."""
+    return int(np.uint64(xxhash.xxh64_intdigest(text, 42)).view(np.int64))
+
+
+def _are_copies(part: pd.DataFrame, facts: pd.DataFrame) -> np.ndarray:
+    """Which rows of a chunk are exact copies; others with the same ``doc_id`` may have text of their own."""
+    copies = _of_kind(facts, _COPY)
+    known = set(zip(copies["id"].tolist(), copies["value"].tolist(), strict=True))
+    out = part["doc_id"].isin(copies["id"]).to_numpy(copy=True)
+    for k in np.flatnonzero(out):
+        out[k] = (int(part["doc_id"].iat[k]), text_hash(part["text"].iat[k])) in known
+    return out
 
 
 def mark_repeats(
@@ -230,7 +246,7 @@ def mark_repeats(
     schema: str,
     chunk_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Mark every document's repeated units and return ``doc_id`` plus ``finish``'s columns.
+    """Mark every document's repeated units and return ``doc_id, text_hash`` plus ``finish``'s columns.
 
     ``units`` hashes a text's units, which ``split`` lists and ``join`` makes text again.
     ``gram`` is the length of the runs that anchors are chosen from,
@@ -241,7 +257,7 @@ def mark_repeats(
     limit = CROWDED  # sent to the tasks with the functions below
 
     def anchors(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
+        part = part[~_are_copies(part, facts)]
         if not len(part):
             return pd.DataFrame({c: [] for c in ("anchor", "from_chunk", "docs")})
         number = np.unique(part["doc_id"], return_inverse=True)[1]
@@ -272,7 +288,7 @@ def mark_repeats(
         }).to_batches()
 
     def excerpts(part: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        part = part[~part["doc_id"].isin(_of_kind(facts, _COPY)["id"])]
+        part = part[~_are_copies(part, facts)]
         known = _anchors_in(facts)
         ids, out = part["doc_id"].to_numpy(), []
         for w in _runs(part["text"], units, gram) if len(known) else ():
@@ -341,7 +357,7 @@ def mark_repeats(
         if not len(part):
             return pd.DataFrame({c: [] for c in names})
         crowded = _anchors_in(facts)
-        copies = part["doc_id"].isin(_of_kind(facts, _COPY)["id"]).to_numpy()
+        copies = _are_copies(part, facts)
         answer = facts[facts["begin"] >= 0].rename(columns={"id": "excerpt", "value": "first_doc"})
         ids = part["doc_id"].to_numpy()
         removed: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -370,13 +386,14 @@ def mark_repeats(
             for begin, end in removed.get(k, ()):
                 np.add.at(change, begin, 1)
                 np.add.at(change, end, -1)
-            rows.append((int(ids[k]), *finish(own, np.cumsum(change[:-1]) > 0)))
+            rows.append((int(ids[k]), text_hash(text), *finish(own, np.cumsum(change[:-1]) > 0)))
         return pd.DataFrame(rows, columns=names)
 
-    names = [c.split()[0] for c in f"doc_id long, {schema}".split(", ")]
+    marked = f"doc_id long, text_hash long, {schema}"
+    names = [c.split()[0] for c in marked.split(", ")]
     # What a chunk must know arrives as one table; ``begin`` tells copies, anchors and answers apart.
     copies = exact_copies(chunks).select(
-        F.col("chunk").alias("chunk"), F.col("doc_id").alias("id"), F.lit(_COPY).alias("begin"), F.lit(0).alias("end"), F.lit(0).cast("long").alias("value")
+        F.col("chunk").alias("chunk"), F.col("doc_id").alias("id"), F.lit(_COPY).alias("begin"), F.lit(0).alias("end"), F.col("text_hash").alias("value")
     )
 
     def with_facts(facts: DataFrame, run: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -399,7 +416,7 @@ def mark_repeats(
     )
     # An answer names its excerpt, so of the anchors only those that part windows are needed again.
     crowded = known.filter(F.col("value") > limit)
-    out = with_facts(copies.unionAll(crowded).unionAll(answered), apply, f"doc_id long, {schema}")
+    out = with_facts(copies.unionAll(crowded).unionAll(answered), apply, marked)
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_NO_ID))))
 
 

@@ -130,4 +130,4 @@ def remove_repeated_bytes(docs: DataFrame, chunk_bytes: int = 8 << 20) -> DataFr
         finish=_kept,
         schema="n_bytes long, n_removed long, n_spans long, kept binary",
         chunk_bytes=chunk_bytes,
-    )
+    ).drop("text_hash")

@@ -102,6 +102,20 @@ def test_documents_without_repeats_keep_other_texts(docs, rows):
     assert all(left[d].text == t for d, t, *_ in rows if d not in gone)
 
 
+def test_copies_take_no_other_text_of_their_id_along(spark):
+    shared_dir(spark)
+    rng = random.Random(11)
+    text = lambda: " ".join(rng.choice(["ta", "ri", "mo", "né"]) + rng.choice("abcdefgh") for _ in range(90))
+    copied, own, other = text(), text(), text()
+    rows = [(1, copied), (5, copied), (5, own), (6, own), (None, copied), (None, other)]
+    left = [(1, copied), (5, ""), (5, own), (6, ""), (None, ""), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    in_order = lambda pairs: sorted(pairs, key=str)
+    assert in_order((r.doc_id, r.kept) for r in passage_dedup.remove_repeated_passages(docs).collect()) == in_order(left)
+    assert in_order((r.doc_id, bytes(r.kept).decode()) for r in suffix_dedup.remove_repeated_bytes(docs).collect()) == in_order(left)
+    assert in_order((r.doc_id, r.text) for r in passage_dedup.documents_without_repeats(docs).collect()) == in_order(left)
+
+
 def test_simhash_components_match_brute_force(spark, docs, rows):
     def bits(text):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").encode().split()
