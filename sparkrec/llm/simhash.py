@@ -43,14 +43,20 @@ def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of each row's whole text as a signed 64-bit number."""
+    """``doc_id, text_hash, bits``: the fingerprint of each row's whole text as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(t or b"", shingle, seed) for t in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "bits": np.array(bits, np.uint64).view(np.int64)})
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
+                "bits": np.array(bits, np.uint64).view(np.int64),
+            })
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")).mapInArrow(
+        run, "doc_id long, text_hash long, bits long"
+    )
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +114,7 @@ def _near(bits: np.ndarray, distance: int) -> np.ndarray:
 def near_links(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """``a, b``: links that join all fingerprints at most ``distance`` (1 or 2) bits apart.
 
-    ``distinct`` has one row per fingerprint: ``doc`` (its smallest document) and ``bits``.
+    ``distinct`` has one row per fingerprint: ``doc`` (a number that stands for it) and ``bits``.
     """
     if distance not in (1, 2):
         raise ValueError("two segments with one wildcard find distances of 1 and 2 bits")
@@ -148,24 +154,39 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
     Texts without words (null, empty, blank) have fingerprint 0 and link like any other. A
     null ``doc_id`` keeps its row and joins a component, but never names one unless alone.
     """
+    return _near_duplicates(docs, shingle, distance, seed).drop("text_hash")
+
+
+def _near_duplicates(docs: DataFrame, shingle: int, distance: int, seed: int = 42) -> DataFrame:
+    """The same with ``text_hash``, which tells rows with one ``doc_id`` apart."""
     # Written once: the join below then reads plain rows, whose hot keys Spark can split.
     prints = fingerprints(docs, shingle, seed).checkpoint()
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("doc")).checkpoint()
-    named = distinct.filter("doc is not null")
+    # Fingerprints stand for themselves: texts that share a doc_id are not near each other for that.
+    named = distinct.filter("doc is not null").select(F.col("bits").alias("doc"), "bits")
     reached = connected_components(near_links(named, distance))
-    owner = (
-        distinct.join(reached, distinct["doc"] == reached["node"], "left")
-        .select(F.col("bits").alias("_bits"), F.coalesce("component", "doc").alias("component_id"))
+    grouped = (
+        distinct.join(reached, distinct["bits"] == reached["node"], "left")
+        .select(F.col("bits").alias("_bits"), "doc", F.coalesce("component", "bits").alias("component"))
         .checkpoint()
     )
-    return prints.join(owner, prints["bits"] == owner["_bits"]).select("doc_id", "bits", "component_id")
+    smallest = grouped.groupBy("component").agg(F.min("doc").alias("component_id")).checkpoint()
+    owner = grouped.join(smallest, "component").select("_bits", "component_id").checkpoint()
+    return prints.join(owner, prints["bits"] == owner["_bits"]).select("doc_id", "text_hash", "bits", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each component of near-duplicates: the smallest ``doc_id``.
 
-    Documents without any word share fingerprint 0, so one of them stays. Rows that repeat a
-    kept ``doc_id`` stay with it, as do rows without one.
+    Documents without any word share fingerprint 0, so one of them stays. Rows with one
+    ``doc_id`` are judged each by its own text; near-duplicates among them stay together, and
+    rows without a ``doc_id`` always stay.
     """
-    copies = near_duplicates(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = (
+        _near_duplicates(docs, shingle, distance)
+        .filter("doc_id <> component_id")
+        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        .distinct()
+    )
+    same = (docs["doc_id"] == copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_hash"])
+    return docs.join(copies, same, "left_anti").select(docs.columns)

@@ -137,6 +137,14 @@ def test_simhash_components_match_brute_force(spark, docs, rows):
     assert kept == set(component.values())
 
 
+def test_near_duplicates_take_no_other_text_of_their_id_along(spark):
+    shared_dir(spark)
+    rng = random.Random(12)
+    a, b, c = (" ".join(rng.choice(["ta", "ri", "mo", "né"]) + rng.choice("abcdefgh") for _ in range(90)) for _ in range(3))
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (5, c), (None, c)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in simhash.one_of_each(docs).collect()} == {(3, a), (5, b), (5, c), (None, c)}
+
+
 @pytest.mark.parametrize("direct", [4, 1_024])
 def test_near_fingerprints_of_one_key(direct, monkeypatch):
     monkeypatch.setattr(simhash, "_DIRECT", direct)
