@@ -260,6 +260,18 @@ def test_items_are_found_among_much_repeated_text(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(1_600 + k, k, 1.0) for k in range(12)}
 
 
+@pytest.mark.parametrize("others", [[], [(9, "one item of many different words")]])
+def test_items_of_few_words_are_found_unchanged(spark, others):
+    shared_dir(spark)
+    texts = ["so it was: Tora, tora, tora!", "tora and tora", "他说:床前明月光,疑是地上霜。", "床前明月光。", "nothing", "!"]
+    items = [(0, "tora tora tora"), (1, "床前明月光,疑是地上霜"), (2, "?!"), (3, "nothing"), *others]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (4, 3)}
+
+
 def test_common_subsequence_length():
     assert decontamination.common_length(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_length(list("abc"), []) == 0
