@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import (
+    alignment,
     decontamination,
     language,
+    main_text,
     packing,
     passage_dedup,
     simhash,
@@ -24,9 +26,9 @@ from sparkrec.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _part_of(doc_id: Column, parts: int) -> Column:
@@ -100,3 +102,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), f"{place}/archives", captured_at="2026-01-01T00:00:00Z")
     captures = warc.index_archives(spark, f"{place}/archives", f"{place}/runs")
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer go together in every document."""
+    shared_dir(spark)
+    return alignment.align_tokenizers(
+        read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
