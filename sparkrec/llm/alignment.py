@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,31 +26,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text merged together, unless one text is longer.
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 2 << 20
 #: Tokens of the first tokenizer in one stretch.
 _STRETCH = 1_024
+#: How byte-level tokenizers split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDEST = 7  # characters of a token id and the sign after it
 
 
 class TokenizerPair:
-    """A byte-level tokenizer (A) and a SentencePiece model with byte fallback (B)."""
+    """A byte-level tokenizer (A) and a SentencePiece model with byte fallback (B).
+
+    A's vocabulary is read from its file and run by tiktoken, which gives the same ids several times
+    as fast, as long as tokens are numbered in the order in which they are merged.
+    """
 
     def __init__(self, byte_level: str, pieces: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
+        vocabulary, merges = _read_byte_level(byte_level)
         # Byte-level tokens write each byte as a letter: printable ones as themselves, the others from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = sorted(set(range(256)) - set(printable))
         byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+        order = [vocabulary[a + b] for a, b in merges]
+        if order != sorted(order):
+            raise ValueError(f"{byte_level} doesn't number its tokens in the order of its merges")
+        self.a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            known = all(c in byte_of for c in token)
-            self.bytes_a[i] = bytes(byte_of[c] for c in token) if known else token.encode()
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
@@ -63,18 +72,22 @@ class TokenizerPair:
         flat = np.frombuffer("".join(spelled).encode(), np.uint8)
         self.spelled[np.arange(_WIDEST) < self.spelled_size[:, None]] = flat
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of both tokenizers for each text with a space before it; none where bytes are not kept."""
-        spaced = [" " + t for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        out_a, out_b = [], []
-        for text, own_a, own_b in zip(spaced, a, b, strict=True):
-            data = text.encode()
-            kept = b"".join(map(self.bytes_a.__getitem__, own_a)) == data and b"".join(map(self.bytes_b.__getitem__, own_b)) == data
-            out_a.append(np.array(own_a if kept else [], np.int64))
-            out_b.append(np.array(own_b if kept else [], np.int64))
-        return out_a, out_b
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for a text with a space before it; none where bytes are not kept."""
+        data = f" {text}".encode()
+        a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
+        if any(b"".join(map(known.__getitem__, ids)) != data for known, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+            a, b = [], []
+        return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def _read_byte_level(path: str) -> tuple[dict[str, int], list[list[str]]]:
+    """Vocabulary without special tokens, and merges in order, of a byte-level BPE tokenizer's file."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
+    return {t: i for t, i in content["model"]["vocab"].items() if t not in special}, merges
 
 
 @functools.lru_cache(maxsize=1)
@@ -123,17 +136,14 @@ def _spell_groups(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, last_a: np.
     return pair.spelled[entry][np.arange(_WIDEST) < size[:, None]], np.cumsum(size)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 1)
-
-
 def _unpack(data: bytes, kind: type = np.uint32) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
 def _align_block(pair: TokenizerPair, texts: list[str]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """Figures of each text, all pairs of ids linked in the block, ascending, and how often."""
-    ids_a, ids_b = pair.encode(texts)
+    ids_a, ids_b = zip(*map(pair.encode, texts), strict=True)
+    pack = zstandard.ZstdCompressor(1).compress
     n_a, n_b = (np.array([len(x) for x in ids]) for ids in (ids_a, ids_b))
     a, b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (ids_a, ids_b))
     ends_a, ends_b = np.cumsum(pair.size_a[a]), np.cumsum(pair.size_b[b])
@@ -157,8 +167,8 @@ def _align_block(pair: TokenizerPair, texts: list[str]) -> tuple[pd.DataFrame, n
         "n_links": np.bincount(text_of[link_a], minlength=len(texts)),
         "groups_sha256": digests,
         # Steps between places are small numbers, which pack well.
-        "places": [_pack(np.diff(p, prepend=np.uint32(0))) for p in places],
-        "times": [_pack(t) for t in np.split(times.astype(np.uint32), cut)],
+        "places": [pack(np.diff(p, prepend=np.uint32(0)).tobytes()) for p in places],
+        "times": [pack(t.tobytes()) for t in np.split(times.astype(np.uint32), cut)],
     })
     return figures, pairs, np.bincount(place, minlength=len(pairs))
 
@@ -196,7 +206,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
                 rows = pa.RecordBatch.from_pandas(figures, preserve_index=False)
                 columns = [pa.array([block] * len(rows)), batch["doc_id"].slice(at, to - at), *rows.columns]
                 yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types, strict=True)], names)
-                of_block = [[block], [None], *[[None]] * 5, [_pack(np.diff(pairs, prepend=0))], [_pack(times.astype(np.uint32))]]
+                packed = [[zstandard.compress(x.tobytes(), 1)] for x in (np.diff(pairs, prepend=0), times.astype(np.uint32))]
+                of_block = [[block], [None], *[[None]] * 5, *packed]
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(of_block, types, strict=True)], names)
                 at = to
 

@@ -81,11 +81,15 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, tree_rows, spread)
     assert hard_negatives.mine_hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
-def aligned_by_brute_force(pair, texts):
+def aligned_by_brute_force(pair, byte_level, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(byte_level)
+    tokenizer.encode_special_tokens = True
     links, figures = [], []
     for text in texts:
         data = f" {text}".encode()
-        a = pair.a.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = tokenizer.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = pair.b.encode(text) if text else []
         at_a, at_b = ([0, *np.cumsum([len(known[i]) for i in ids]).tolist()] for known, ids in ((pair.bytes_a, a), (pair.bytes_b, b)))
         if b"".join(pair.bytes_a[i] for i in a) != data or b"".join(pair.bytes_b[i] for i in b) != data:
@@ -118,7 +122,7 @@ def test_alignment_matches_brute_force(spark, monkeypatch, block_chars, stretch)
     texts += [" ".join(rng.choice(["bridge", "unbelievable", "é", "42", "xyzzy;"]) for _ in range(60)) for _ in range(6)]
     rows = [(k if k else None, t, -1) for k, t in enumerate(texts)]
     got = {r.doc_id: [*r][1:] for r in alignment.align_tokenizers(spark.createDataFrame(rows, "doc_id long, text string, n_a int"), *paths).collect()}
-    assert [got[k or None] for k in range(len(texts))] == aligned_by_brute_force(alignment.TokenizerPair(*paths), [t or "" for t in texts])
+    assert [got[k or None] for k in range(len(texts))] == aligned_by_brute_force(alignment.TokenizerPair(*paths), paths[0], [t or "" for t in texts])
     assert got[7] == [0, 0, 0, 0, 0, 0, ""]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_tokenizers(empty, *paths).count() == 0
