@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from sparkrec.operators import events, prepare, profile
+from sparkrec.operators import events, profile
 from sparkrec.plans.evaluation import popularity_recommendations
 from sparkrec.session import run_folder
 from sparkrec.sources import csv_records, sinks, tables
@@ -97,9 +97,7 @@ def ingest_catalogue_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_rating_events(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated current ratings with the change feed applied; written as the new table."""
-    snapshot = prepare.dedupe_ratings(tables.ratings(spark, folder))
-    feed = events.distinct_events(tables.rating_events(spark, folder))
-    merged = events.merge_events(snapshot, feed)
+    merged = events.current_ratings(tables.ratings(spark, folder), tables.rating_events(spark, folder))
     path = f"{run_folder(spark, folder)}/current_ratings"
     sinks.write_table(merged, path)
     return spark.read.parquet(path)

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import als, biased_mf, metrics, prepare, tuning
+from sparkrec.operators import als, backtest, biased_mf, genre_fallback, metrics, new_users, prepare, tuning
+from sparkrec.operators.top_items import top_items
 from sparkrec.plans.profiling import usable_time_sides
-from sparkrec.session import run_folder
+from sparkrec.session import run_folder, shared_dir, tables_folder
 from sparkrec.sources import sinks, tables
 
 K = 10
@@ -66,6 +67,17 @@ def recommend_for_users(spark: SparkSession, folder: str) -> DataFrame:
     return als.recommend_for_users(fitted_als(spark, folder), users, n=5)
 
 
+def recommend_for_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-10 items for users without any train rating, from their test ratings and the model as it is."""
+    shared_dir(spark)
+    settings = als.AlsSettings()
+    train, test = usable_time_sides(spark, folder)
+    items = fitted_als(spark, folder, settings).itemFactors
+    new = test.join(prepare.known_users(train), "user_id", "left_anti")
+    vectors = new_users.user_vectors(items, new, settings.rank, settings.reg_param)
+    return top_items(vectors, items, K)
+
+
 def recommendations_with_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Top-10 ALS recommendations with each movie's title and genres."""
     recs = als.recommend_all_users(fitted_als(spark, folder), n=K)
@@ -144,6 +156,67 @@ def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return published
 
 
+RMSE_TARGET, PRECISION_TARGET = 0.85, 0.35
+
+
+def publish_checked_model(
+    model, train: DataFrame, test: DataFrame, place: str, rmse_target: float = RMSE_TARGET, precision_target: float = PRECISION_TARGET
+) -> DataFrame:
+    """Replace the model and top-10 lists published at ``place`` if ``model`` meets both targets.
+
+    The test RMSE must lie below its target and precision at 10 must reach its own; a missing
+    figure meets none. Both outputs change together or not at all. Every decision is kept at
+    ``place`` with its figures, and returned. ``published_model`` and ``published_lists`` read
+    what is current.
+    """
+    spark = train.sparkSession
+    figures = evaluate_als(model, train, test).first()
+    met = [x is not None and ok for x, ok in ((figures.rmse, (figures.rmse or 0) < rmse_target), (figures.precision_at_k, (figures.precision_at_k or 0) >= precision_target))]
+    if all(met):
+        version = sinks.new_version(place)
+        als.save_model(model, f"{version}/model")
+        sinks.write_recs_parquet(als.recommend_all_users(model, n=K), f"{version}/recommendations")
+        sinks.make_current(spark, place, version)
+    row = (figures.rmse, figures.precision_at_k, rmse_target, precision_target, all(met))
+    schema = "rmse double, precision_at_k double, rmse_target double, precision_target double, published boolean"
+    decision = spark.createDataFrame([row], schema)
+    decision.withColumn("decided_at", F.current_timestamp()).write.mode("append").json(f"{place}/decisions")
+    return decision
+
+
+def published_model(spark: SparkSession, place: str):
+    """The model that was last published at ``place``, or None."""
+    known = sinks.versions(spark, place)
+    return als.load_model(f"{known[-1]}/model") if known else None
+
+
+def published_lists(spark: SparkSession, place: str) -> DataFrame | None:
+    """The top-10 lists that were published along with ``published_model``, or None."""
+    known = sinks.versions(spark, place)
+    return sinks.read_ranked_recs(spark, f"{known[-1]}/recommendations") if known else None
+
+
+def publish_if_on_target(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Check the fitted ALS model against the quality targets and publish it if it meets them.
+
+    ``place`` is where models are published; by default a folder that belongs to the tables.
+    """
+    train, test = usable_time_sides(spark, folder)
+    place = place or f"{tables_folder(spark, folder)}/checked_model"
+    return publish_checked_model(fitted_als(spark, folder), train, test, place)
+
+
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of ALS and of the mean for each year from 2018 on, each fitted on all earlier ratings."""
+    return backtest.yearly_backtest(tables.ratings(spark, folder))
+
+
+def genre_fallback_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions from similar genres for the test rows that factor models cannot score."""
+    train, test = usable_time_sides(spark, folder)
+    return genre_fallback.predict_from_genres(train, test, tables.movies(spark, folder))
+
+
 def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """18-setting ALS grid on the time split; the best model is kept and results written."""
     train, valid = usable_time_sides(spark, folder)

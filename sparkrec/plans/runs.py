@@ -213,8 +213,7 @@ def refresh_recommendations_after_events(spark: SparkSession, folder: str) -> Da
     current table first, so the fit reads a stable input with a short lineage.
     """
     out = run_folder(spark, folder)
-    snapshot = prepare.dedupe_ratings(tables.ratings(spark, folder))
-    merged = events.merge_events(snapshot, events.distinct_events(tables.rating_events(spark, folder)))
+    merged = events.current_ratings(tables.ratings(spark, folder), tables.rating_events(spark, folder))
     sinks.write_table(merged, f"{out}/refresh/current_ratings")
     current = spark.read.parquet(f"{out}/refresh/current_ratings")
     model = als.fit_als(current, als.AlsSettings(seed=SEED))

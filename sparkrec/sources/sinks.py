@@ -138,19 +138,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def publish_version(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new version of the table at ``path``, then make it the current one.
+def new_version(path: str) -> str:
+    """A fresh folder for the next version of what is published at ``path``; nobody reads it yet."""
+    return f"{path}/versions/{uuid.uuid4().hex}"
+
 
-    The switch is one appended row, so a stop at any point leaves a complete table
-    current. Earlier versions stay for those who still read them.
+def make_current(spark: SparkSession, path: str, version: str) -> None:
+    """Publish all that was written to the folder ``version``, at once.
+
+    The switch is one appended row, so a stop at any point leaves a complete version current.
+    Earlier versions stay for those who still read them.
     """
-    version = uuid.uuid4().hex
-    df.write.parquet(f"{path}/versions/{version}")
-    entry = df.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    entry = spark.range(1).select(F.lit(version.rpartition("/")[2]).alias("version"), F.current_timestamp().alias("published_at"))
     entry.write.mode("append").parquet(f"{path}/published")
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all published versions, the current one last; none if nothing was published."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/published")
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return []
+    rows = spark.read.schema("version string, published_at timestamp").parquet(f"{path}/published")
+    return [f"{path}/versions/{r.version}" for r in rows.orderBy("published_at", "version").collect()]
+
+
+def publish_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new version of the table at ``path``, then make it the current one."""
+    version = new_version(path)
+    df.write.parquet(version)
+    make_current(df.sparkSession, path, version)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The version of the table at ``path`` that was published last."""
-    newest = spark.read.parquet(f"{path}/published").orderBy(F.desc("published_at"), F.desc("version")).first()
-    return spark.read.parquet(f"{path}/versions/{newest.version}")
+    return spark.read.parquet(versions(spark, path)[-1])
