@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.columns import RATING_MAX, RATING_MIN
+from sparkrec.operators.top_items import top_items
 
 
 @dataclass(frozen=True)
@@ -87,49 +88,15 @@ def predict(model: ALSModel, rows: DataFrame, cold_start: str = "drop") -> DataF
     return scored.unionByName(no_ids)
 
 
-def _twins(model: ALSModel, n: int) -> DataFrame:
-    """``item_id, twins``: for items that share their factors with others, the ``n`` lowest such ids."""
-    items = model.itemFactors.select(F.col("id").cast("long").alias("item_id"), "features")
-    order = Window.partitionBy("features").orderBy("item_id")
-    lowest = items.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n)
-    groups = lowest.groupBy("features").agg(F.collect_list("item_id").alias("twins")).filter(F.size("twins") > 1)
-    return items.join(groups, "features").select("item_id", "twins")
-
-
-def _rank_lists(model: ALSModel, recs: DataFrame, n: int) -> DataFrame:
-    """Long form ``(user_id, rank, item_id, score)`` from MLlib's nested lists.
-
-    Lists rank by score descending, then item id ascending. MLlib cuts a list anywhere
-    among items with the same factors, which score alike for every user, so each listed
-    item first brings in its twins with lower ids.
-    """
-    listed = recs.select(F.col("user_id").cast("long").alias("user_id"), F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item_id").cast("long").alias("item_id"), F.col("r.rating").cast("float").alias("score")
-    )
-    candidates = listed.join(_twins(model, n), "item_id", "left").select(
-        "user_id", "score", F.explode(F.coalesce("twins", F.array("item_id"))).alias("item_id")
-    )
-    # At most n times n candidates a user.
-    entry = F.struct((-F.col("score")).alias("neg"), "item_id", "score")
-    best = candidates.groupBy("user_id").agg(F.slice(F.array_sort(F.collect_set(entry)), 1, n).alias("best"))
-    return best.select("user_id", F.posexplode("best").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), "r.item_id", "r.score"
-    )
-
-
 def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
-    """The ``n`` best-scoring items for every user with factors; rated items included.
-
-    MLlib blocks both factor tables and keeps a bounded top-n per user block, so no
-    user-item score matrix is ever materialised.
-    """
-    return _rank_lists(model, model.recommendForAllUsers(n), n)
+    """The ``n`` best-scoring items for every user with factors; rated items included."""
+    return top_items(model.userFactors, model.itemFactors, n)
 
 
 def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` items for the given users (column ``user_id``); unknown users get none."""
-    chosen = users.select(F.col("user_id").cast("int").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
-    return _rank_lists(model, model.recommendForUserSubset(chosen, n), n)
+    chosen = users.select(F.col("user_id").alias("id")).distinct()
+    return top_items(model.userFactors.join(chosen, "id", "left_semi"), model.itemFactors, n)
 
 
 def save_model(model: ALSModel, path: str) -> None:

@@ -8,7 +8,7 @@ which it cannot do while the keys are still being aggregated in the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.columns import (
@@ -22,6 +22,11 @@ from sparkrec.session import cut_lineage
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
+# Exact copies are re-emitted in chunks of at most this many rows per generated row,
+# so that even a copy group holding a large share of the table never builds one
+# oversized array.
+_REPEAT_CHUNK = 100_000
+
 
 def usable_rows(ratings: DataFrame) -> DataFrame:
     """Rows with a user, an item and a rating; off-scale ratings are kept."""
@@ -74,23 +79,35 @@ def time_sides(ratings: DataFrame, date: str | int = DEFAULT_SPLIT_EPOCH) -> tup
     return ratings.filter(F.col("ts") < boundary), ratings.filter(F.col("ts") >= boundary)
 
 
+def random_side(columns: list[str], ratio: float, seed: int) -> Column:
+    """'train' with probability ``ratio``, else 'test', by a seeded 64-bit hash of the columns."""
+    h = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 32))
+    return F.when(h < F.lit(int(ratio * (1 << 32))), "train").otherwise("test")
+
+
 def random_split(ratings: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFrame:
     """Label every row 'train' with probability ``ratio``, else 'test', independently of other rows.
 
-    The decision is a seeded 64-bit hash of the row's own values and of its number among
-    exact copies. It never depends on partitioning or row order, so a rerun on the same
-    data gives the same split, and copies of a row can fall on different sides.
+    The decision hashes the row's own values and its number among exact copies. It never depends
+    on partitioning or row order, so a rerun on the same data gives the same split, and copies of a
+    row can fall on different sides. Copies are counted and written out again, not sorted.
     """
-    copies = Window.partitionBy(*RATING_COLUMNS).orderBy(F.lit(0))
-    h = F.xxhash64(F.lit(seed), *RATING_COLUMNS, F.row_number().over(copies))
-    side = F.when(F.pmod(h, F.lit(1 << 32)) < F.lit(int(ratio * (1 << 32))), "train").otherwise("test")
-    return ratings.withColumn("side", side)
+    columns = ratings.columns
+    counted = ratings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(_REPEAT_CHUNK).cast("long")))
+    numbered = counted.withColumn("_first", first).withColumn(
+        "_copy", F.explode(F.sequence("_first", F.least(F.col("_n"), F.col("_first") + (_REPEAT_CHUNK - 1))))
+    )
+    return numbered.select(*columns, random_side([*columns, "_copy"], ratio, seed).alias("side"))
 
 
 def random_sides(ratings: DataFrame, ratio: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """The train and test sides of ``random_split`` as two DataFrames."""
-    split = random_split(ratings, ratio, seed)
-    return split.filter("side = 'train'").drop("side"), split.filter("side = 'test'").drop("side")
+    """Random train and test sides, decided by each row's values alone.
+
+    Copies of a row share a side, so no test row is also in train, and nothing is shuffled.
+    """
+    side = random_side(ratings.columns, ratio, seed)
+    return ratings.filter(side == "train"), ratings.filter(side == "test")
 
 
 def prepare_splits(
@@ -101,10 +118,13 @@ def prepare_splits(
     seed: int = 42,
     date: str | int = DEFAULT_SPLIT_EPOCH,
 ) -> DataFrame:
-    """Active-user filter, then a random or time split; one row per kept row and side."""
+    """Active-user filter, then a random or time split; one row per kept row and side.
+
+    The random side depends on the seed and a row's values only, so equal rows share a side.
+    """
     kept = filter_active_users(ratings, min_ratings)
     if mode == "random":
-        return random_split(kept, ratio, seed)
+        return kept.withColumn("side", random_side(ratings.columns, ratio, seed))
     if mode == "time":
         return time_split(kept, date)
     raise ValueError(f"unknown split mode {mode!r}; use 'random' or 'time'")
@@ -189,11 +209,6 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 # Rejection reasons of validate_ratings, in the order they are tested.
 REJECTION_REASONS = ["null_item", "null_rating", "null_ts", "off_scale", "bad_ts", "unknown_item", "repeat"]
 
-# Exact copies are re-emitted in chunks of at most this many rows per generated row,
-# so that even a copy group holding a large share of the table never builds one
-# oversized array.
-_REPEAT_CHUNK = 100_000
-
 
 def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Tag every rating row with the first rejection reason that applies, or NULL.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from sparkrec.operators import als, new_users, top_items
+from sparkrec.operators import new_users, top_items
 from sparkrec.plans import models, profiling
 from sparkrec.session import shared_dir
 
@@ -42,12 +44,24 @@ def test_top_items_match_brute_force(spark, monkeypatch, longest, n_items):
 def test_lists_equal_those_of_the_model(spark, sf001):
     model = models.fitted_als(spark, sf001)
     own = {(r.user_id, r["rank"]): r for r in top_items.top_items(model.userFactors, model.itemFactors, 10).collect()}
-    theirs = als.recommend_all_users(model, 10).collect()
+    theirs = [
+        Row(user_id=r.id, rank=k, item_id=x.id, score=x.rating)
+        for r in model.recommendForAllUsers(10).withColumnRenamed("user_id", "id").collect()
+        for k, x in enumerate((Row(id=x[0], rating=x[1]) for x in r.recommendations), 1)
+    ]
     assert len(own) == len(theirs)
+    scores = defaultdict(list)
+    for r in theirs:
+        scores[r.user_id].append(r.score)
+    alone = 0
     for r in theirs:
         same = own[r.user_id, r["rank"]]
         assert abs(same.score - r.score) <= 1e-5 * abs(r.score)
-    assert sum(own[r.user_id, r["rank"]].item_id == r.item_id for r in theirs) > 0.999 * len(theirs)
+        # Items that score alike may change places, and the last may tie with one outside the list.
+        if r["rank"] < 10 and sum(abs(s - r.score) <= 1e-5 * abs(s) for s in scores[r.user_id]) == 1 and scores[r.user_id][-1] < r.score:
+            assert same.item_id == r.item_id
+            alone += 1
+    assert alone > len(theirs) / 2
 
 
 def test_vectors_match_brute_force(spark):
