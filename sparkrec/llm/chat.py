@@ -57,11 +57,18 @@ def format_chats(turns: DataFrame) -> DataFrame:
     def is_text(part: Column) -> Column:
         return F.coalesce(part["type"], F.lit("text")) == "text"
 
-    visited = F.transform(
+    # Texts side by side are escaped as one, since a control string may be cut between them.
+    nothing = F.lit("")
+    visited = F.aggregate(
         content,
-        lambda p: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<|"), escape(F.coalesce(p["type"], F.lit(""))), F.lit("|>"))
+        F.struct(nothing.alias("done"), nothing.alias("text")),
+        lambda s, p: F.when(is_text(p), F.struct(s["done"].alias("done"), F.concat(s["text"], F.coalesce(p["text"], nothing)).alias("text"))).otherwise(
+            F.struct(
+                F.concat(s["done"], escape(s["text"]), F.lit("<|"), escape(F.coalesce(p["type"], nothing)), F.lit("|>")).alias("done"),
+                nothing.alias("text"),
+            )
         ),
+        lambda s: F.concat(s["done"], escape(s["text"])),
     )
     attached = F.transform(
         F.filter(content, lambda p: ~is_text(p)),
@@ -72,7 +79,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.struct(
             F.col("turn").cast("long").alias("turn"),
             F.coalesce("role", F.lit("")).alias("role"),
-            F.array_join(visited, "").alias("body"),
+            visited.alias("body"),
             attached.alias("attached"),
         ).alias("t"),
     )

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ class NgramSpace:
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of a text's letter n-grams; a blank stands between words and at the ends."""
     letters = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # numbers such as ½ or Ⅳ may be left
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     points = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     parts = []
@@ -129,11 +130,11 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     dimensions = len(prototypes[names[0]]) if names else DIMENSIONS
     matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), dimensions)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = NgramSpace(dimensions)
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 codes, counts = ngram_counts(text or "")
                 if not len(codes) or not names:
                     found.append((UNKNOWN, 0.0))
@@ -142,6 +143,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
                 cosine = matrix @ vector / max(float(np.linalg.norm(vector)), 1e-9)
                 best = int(cosine.argmax())
                 found.append((names[best], min(1.0, max(0.0, float(cosine[best])))))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"]).assign(doc_id=batch["doc_id"].to_numpy())
+            columns = [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")

@@ -101,17 +101,18 @@ def _without_repeats(docs: DataFrame, chunk_bytes: int = 8 << 20) -> DataFrame:
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``n_chars`` to match.
+    """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there is one, to match.
 
     Documents without a repeated passage keep their text to the letter. A document that only
-    repeats earlier ones stays, with an empty text.
+    repeats earlier ones stays, with an empty text. All other columns stay as they are.
     """
-    cut = _without_repeats(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
-    text = F.coalesce("kept", "text")
+    cut = _without_repeats(docs).filter("n_removed > 0").select(F.struct("doc_id", "text_hash", "kept").alias("_cut"))
     # By text too: rows may share a doc_id, or have none.
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return (
-        docs.join(cut.dropDuplicates(["_id", "_hash"]), same, "left")
-        .withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("long"))})
-        .select(docs.columns)
-    )
+    cut = cut.groupBy("_cut.doc_id", "_cut.text_hash").agg(F.first("_cut.kept").alias("kept"))
+    names = {"doc_id": "_cut_id", "text_hash": "_cut_hash", "kept": "_cut_text"}
+    cut = cut.withColumnsRenamed(names)
+    same = docs["doc_id"].eqNullSafe(cut["_cut_id"]) & (F.xxhash64(docs["text"]) == cut["_cut_hash"])
+    changed = {"text": F.coalesce(cut["_cut_text"], docs["text"])}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(cut["_cut_text"].isNull(), docs["n_chars"]).otherwise(F.length(cut["_cut_text"]).cast("long"))
+    return docs.join(cut, same, "left").select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,13 +25,21 @@ from pyspark.sql import functions as F
 
 #: Letters of other scripts that look like the Latin ones below them.
 LOOK_ALIKE = "авеікмнорстухјѕԁɡһԛԝɑαβεικνορτυχ"
-LATIN_FORM = "abeikmhopctyxjsdghqwaabeiknoptux"
+LATIN_FORM = "abeikmhopctyxjsdghqwaabeikvoptux"
 #: Digits and signs written for letters.
 WRITTEN_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-#: Harmless phrases around words that may insult.
-EXCEPTIONS = ("clown fish", "class clown", "trash can", "idiot proof", "killer whale", "stupid simple")
+#: Clean documents that need to use a phrase, for it to excuse the term in it.
+_EXCUSED_BY = 5
 
-_FOLD = str.maketrans(dict(zip(LOOK_ALIKE, LATIN_FORM, strict=True)) | WRITTEN_FOR)
+
+def _plain_letters() -> dict[str, str]:
+    """Accented and full-width letters, and the plain letter that each is made from."""
+    letters = [chr(c) for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0xFF41, 0xFF5B))]
+    plain = {c: unicodedata.normalize("NFKD", c)[0] for c in letters if c.islower()}
+    return {c: p for c, p in plain.items() if p.isascii() and p.isalpha()}
+
+
+_FOLD = str.maketrans(_plain_letters() | dict(zip(LOOK_ALIKE, LATIN_FORM, strict=True)) | WRITTEN_FOR)
 _BLANK = re.compile(r"[\W\d_]+")
 
 
@@ -50,11 +59,11 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
-            found.add_word(f" {term} ", weight)
+            found.add_word(f" {term} ", (weight, 0))
         for phrase in self.exceptions:
             inside = sum(self.weights.get(w, 0.0) for w in phrase.split())
             if inside and phrase not in self.weights:
-                found.add_word(f" {phrase} ", -inside)
+                found.add_word(f" {phrase} ", (-inside, len(phrase)))
         found.make_automaton()
         return found
 
@@ -66,7 +75,14 @@ class ToxicityModel:
 
 def _features(folded: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
     """Total weight of the terms found, and that weight for each hundred words, both damped."""
-    total = max(0.0, sum(w for _, w in automaton.iter(folded))) if len(automaton) else 0.0
+    total, excused = 0.0, -1
+    for end, (weight, size) in automaton.iter(folded) if len(automaton) else ():
+        if size:  # a phrase excuses its terms, unless one before did so
+            if end - size <= excused:
+                continue
+            excused = end
+        total += weight
+    total = max(0.0, total)
     return math.log1p(total), math.log1p(100 * total / (folded.count(" ") + 50))
 
 
@@ -75,13 +91,14 @@ def fit_toxicity(
     labels: DataFrame,
     rows: int = 20_000,
     terms: int = 2_000,
-    exceptions: Sequence[str] = EXCEPTIONS,
+    exceptions: Sequence[str] = (),
 ) -> ToxicityModel:
     """Learn lexicon and score from documents with a 0/1 label ``toxic``.
 
     ``labels`` has ``doc_id, toxic``; null labels don't count. At most ``rows`` labelled
     documents are used, chosen by a hash of ``doc_id``, and at most ``terms`` terms kept, so
-    what is broadcast stays small however large the corpus is. Without labelled documents
+    what is broadcast stays small however large the corpus is. Pairs of neighbouring words that hold a
+    term, but only ever stand in clean documents, excuse it; ``exceptions`` adds phrases to them. Without labelled documents
     of both kinds every text scores one half or less.
     """
     sample = (
@@ -120,7 +137,21 @@ def fit_toxicity(
         .orderBy(F.desc("excess"), "term")
         .limit(terms)
     )
-    model = ToxicityModel({r.term: r.weight for r in found.collect()}, tuple(exceptions))
+    weights = {r.term: r.weight for r in found.collect()}
+
+    def count_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for text, toxic in zip(batch["text"], batch["_toxic"], strict=True):
+                words = fold(text or "").split()
+                seen.update({(f"{a} {b}", toxic) for a, b in zip(words, words[1:], strict=False) if a in weights or b in weights})
+            yield pd.DataFrame([(p, int(t == 1), n) for (p, t), n in seen.items()], columns=["phrase", "toxic", "n"])
+
+    phrases = train.mapInPandas(count_phrases, "phrase string, toxic int, n long").groupBy("phrase").agg(
+        F.sum("n").alias("n"), F.max("toxic").alias("toxic")
+    )
+    harmless = phrases.filter((F.col("toxic") == 0) & (F.col("n") >= _EXCUSED_BY)).orderBy(F.desc("n"), "phrase").limit(terms)
+    model = ToxicityModel(weights, (*exceptions, *(r.phrase for r in harmless.collect())))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()
@@ -150,13 +181,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null, empty or wordless text holds no terms and scores as such texts do.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = model.automaton()
         for batch in batches:
-            scores = [model.score(text, automaton) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+            scores = pa.array([model.score(text, automaton) for text in batch["text"].to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

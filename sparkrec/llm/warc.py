@@ -12,6 +12,7 @@ import gzip
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,14 +180,16 @@ def index_archives(spark: SparkSession, folder: str, runs_folder: str) -> DataFr
     order = ["url_key", "captured_at", "page_id", "offset"]
     entries.sortWithinPartitions("archive", *order).write.parquet(runs_folder)
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [b for b in batches if len(b)]
         if not got:
             return
-        table = pd.concat(got, ignore_index=True)
-        keys = list(zip(table["url_key"], table["captured_at"], table["page_id"].fillna(-1), table.index, strict=True))
-        # A run's rows come in order, though not always side by side.
-        runs = [sorted(keys[i] for i in rows) for rows in table.groupby("archive").indices.values()]
-        yield table.iloc[[key[-1] for key in merge_runs(runs)]]
-
-    return spark.read.schema(_ENTRY).parquet(runs_folder).repartitionByRange(*order).mapInPandas(merge, _ENTRY)
+        table = pa.Table.from_batches(got)
+        urls, times, pages, places = (table[c].to_pylist() for c in order)
+        keys = [(u, t, p is not None, p or 0, o, k) for k, (u, t, p, o) in enumerate(zip(urls, times, pages, places, strict=True))]
+        # Rows of a run arrive in order, so each place where the order breaks begins another run.
+        cuts = [0, *(k for k in range(1, len(keys)) if keys[k] < keys[k - 1]), len(keys)]
+        merged = merge_runs([keys[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
+        yield from table.take([key[-1] for key in merged]).to_batches()
+
+    return spark.read.schema(_ENTRY).parquet(runs_folder).repartitionByRange(*order).mapInArrow(merge, _ENTRY)
