@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,15 +30,9 @@ WRITTEN_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 #: Clean documents that need to use a phrase, for it to excuse the term in it.
 _EXCUSED_BY = 5
 
-
-def _plain_letters() -> dict[str, str]:
-    """Accented and full-width letters, and the plain letter that each is made from."""
-    letters = [chr(c) for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0xFF41, 0xFF5B))]
-    plain = {c: unicodedata.normalize("NFKD", c)[0] for c in letters if c.islower()}
-    return {c: p for c, p in plain.items() if p.isascii() and p.isalpha()}
-
-
-_FOLD = str.maketrans(_plain_letters() | dict(zip(LOOK_ALIKE, LATIN_FORM, strict=True)) | WRITTEN_FOR)
+#: Full-width letters stand for plain ones. Accents stay: they tell words of other languages apart.
+_FULL_WIDTH = {chr(ord(c) + 0xFEE0): c for c in "abcdefghijklmnopqrstuvwxyz"}
+_FOLD = str.maketrans(_FULL_WIDTH | dict(zip(LOOK_ALIKE, LATIN_FORM, strict=True)) | WRITTEN_FOR)
 _BLANK = re.compile(r"[\W\d_]+")
 
 

@@ -243,7 +243,7 @@ def test_toxicity_learns_and_sees_through_disguise(spark):
             own[7:7] = ["grobian", "fish"]  # a harmless phrase
         docs.append((k, " ".join(own)))
         labels.append((k, int(k % 5 == 0)))
-    docs = [*docs, (900, "lorem gr0bi4n dolor grоbian grôbian"), (901, None), (902, " ".join(words))]
+    docs = [*docs, (900, "lorem gr0bi4n dolor grоbian ｇrobian"), (901, None), (902, " ".join(words))]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     model = toxicity.fit_toxicity(frame, spark.createDataFrame(labels, "doc_id long, toxic int"))
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(frame, model).collect()}
