@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from sparkrec.operators import als, baselines, biased_mf, events, knn, metrics, prepare, profile
 from sparkrec.plans.models import evaluate_als
 from sparkrec.session import run_folder
-from sparkrec.sources import sinks, tables
+from sparkrec.sources import csv_files, sinks, tables
 
 SEED = 42
 MIN_USER_RATINGS = 20
@@ -73,12 +73,21 @@ EXPERIMENT_SCHEMA = StructType(
 )
 
 
-def experiment_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile, prepare, score the mean baseline and ALS, publish lists, model and report."""
+def _inputs(spark: SparkSession, folder: str, csv: bool, inferred: bool) -> tuple[DataFrame, DataFrame]:
+    """Ratings and catalogue from the folder's Parquet tables, or from its CSV files."""
+    if csv:
+        return csv_files.read_store(spark, folder, inferred)
+    return tables.ratings(spark, folder), tables.movies(spark, folder)
+
+
+def experiment_run(spark: SparkSession, folder: str, csv: bool = False) -> DataFrame:
+    """Profile, prepare, score the mean baseline and ALS, publish lists, model and report.
+
+    With ``csv`` it reads ``ratings.csv`` and ``movies.csv`` of the folder, with fixed types.
+    """
     started = time.time()
     out = run_folder(spark, folder)
-    ratings = tables.ratings(spark, folder)
-    movies = tables.movies(spark, folder)
+    ratings, movies = _inputs(spark, folder, csv, inferred=False)
     stats = profile.dataset_stats(ratings, movies).first()
     activity = profile.user_activity_summary(ratings).first()
     sinks.write_table(profile.rating_distribution(ratings), f"{out}/experiment/rating_distribution")
@@ -129,7 +138,7 @@ def compare_models(train: DataFrame, test: DataFrame) -> DataFrame:
     bmf = biased_mf.evaluate(biased_mf.fit(train), test).select(F.lit("biased_mf").alias("model"), "rmse", "mae", "n_scored")
     cells = knn.matrix_cells(train)
     known = prepare.filter_known_pairs(train, test)
-    predicted = knn.knn_predict(cells, knn.item_similarity(cells), known, k=20, default=3.5)
+    predicted = knn.knn_predict(cells, knn.similarity_for(cells, known), known, k=20, default=3.5)
     knn_row = metrics.rating_errors(known.join(predicted, ["user_id", "item_id"])).select(
         F.lit("item_knn").alias("model"), "rmse", "mae", "n_scored"
     )
@@ -167,12 +176,14 @@ CLUSTER_SCHEMA = StructType(
 )
 
 
-def cluster_als_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The cluster job: counts, active-user filter, random split, ALS, publish everything."""
+def cluster_als_run(spark: SparkSession, folder: str, csv: bool = False) -> DataFrame:
+    """The cluster job: counts, active-user filter, random split, ALS, publish everything.
+
+    With ``csv`` it reads ``ratings.csv`` and ``movies.csv`` of the folder, with inferred types.
+    """
     started = time.time()
     out = run_folder(spark, folder)
-    ratings = tables.ratings(spark, folder)
-    movies = tables.movies(spark, folder)
+    ratings, movies = _inputs(spark, folder, csv, inferred=True)
     counts = ratings.select(
         F.count(F.lit(1)),
         F.count_distinct("user_id") + F.max(F.col("user_id").isNull().cast("long")),
