@@ -35,6 +35,14 @@ def pairs_stay(frame) -> bool:
     return "hashpartitioning(item_i#" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_exact_similarity_shuffles_no_pairs(cells):
+    found = knn.item_similarity(cells)
+    assert pairs_stay(found)
+    got, expected = {(r.item_i, r.item_j): r.sim for r in found.collect()}, plain_similarity()
+    assert got.keys() == expected.keys() and all(math.isclose(s, expected[p], rel_tol=1e-12) for p, s in got.items())
+    assert all(s == got[j, i] for (i, j), s in got.items())
+
+
 def test_approximate_similarity_shuffles_no_pairs(cells):
     found = knn.approx_item_similarity(cells)
     assert pairs_stay(found)
