@@ -49,6 +49,11 @@ def test_approximate_similarity_shuffles_no_pairs(cells):
     assert {(r.item_i, r.item_j) for r in found.collect()} >= {p for p, s in plain_similarity().items() if s >= 0.5}
 
 
+def test_strong_pairs_are_chosen_where_they_are_formed(cells):
+    strong = item_blocks.cosines(knn.with_norms(cells), at_least=0.7)
+    assert {(r.item_i, r.item_j) for r in strong.collect()} == {p for p, s in plain_similarity().items() if s >= 0.7 and p[0] < p[1]}
+
+
 def test_heavy_items_are_added_up_in_pieces(cells, monkeypatch):
     pairs = {}
     columns = defaultdict(list)
