@@ -54,6 +54,14 @@ def test_strong_pairs_are_chosen_where_they_are_formed(cells):
     assert {(r.item_i, r.item_j) for r in strong.collect()} == {p for p, s in plain_similarity().items() if s >= 0.7 and p[0] < p[1]}
 
 
+def test_nearest_items_are_the_first_of_all(cells):
+    every = defaultdict(list)
+    for (i, j), s in plain_similarity().items():
+        every[i].append((-round(s, 12), j))
+    got = {(r.item_i, r.rank): r.item_j for r in knn.nearest_items(cells, 4).collect()}
+    assert got == {(i, n): j for i, found in every.items() for n, (_, j) in enumerate(sorted(found)[:4], 1)}
+
+
 def test_heavy_items_are_added_up_in_pieces(cells, monkeypatch):
     pairs = {}
     columns = defaultdict(list)
