@@ -62,6 +62,20 @@ def test_nearest_items_are_the_first_of_all(cells):
     assert got == {(i, n): j for i, found in every.items() for n, (_, j) in enumerate(sorted(found)[:4], 1)}
 
 
+def test_predictions_rest_on_the_most_similar_rated_items(spark, cells):
+    sims, rated = plain_similarity(), defaultdict(dict)
+    for u, i, v in ROWS:
+        rated[u][i] = v
+    asked = [(u, i) for u in range(41) for i in range(0, 61, 5)]  # user 40 and item 60 are unknown
+    expected = {}
+    for u, i in asked:
+        best = sorted((-round(1.0 if i == j else sims.get((i, j), 0.0), 12), j) for j in rated[u])[:3]
+        whole = -sum(s for s, _ in best)
+        expected[u, i] = -sum(s * rated[u][j] for s, j in best) / whole if whole else 3.5
+    got = {(r.user_id, r.item_id): r.prediction for r in knn.knn_predict(cells, spark.createDataFrame(asked, "user_id long, item_id long"), k=3).collect()}
+    assert got.keys() == expected.keys() and all(math.isclose(p, expected[k], rel_tol=1e-9) for k, p in got.items())
+
+
 def test_heavy_items_are_added_up_in_pieces(cells, monkeypatch):
     pairs = {}
     columns = defaultdict(list)
