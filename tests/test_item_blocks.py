@@ -92,3 +92,14 @@ def test_heavy_items_are_added_up_in_pieces(cells, monkeypatch):
     expected = plain_similarity()
     assert {p for p in pairs if p[0] != p[1]} == expected.keys()
     assert all(math.isclose(pairs[p], s, rel_tol=1e-12) for p, s in expected.items())
+
+
+def test_similar_titles_shuffle_only_the_best_pairs(spark, monkeypatch):
+    monkeypatch.setattr(item_blocks, "GROUP_PRODUCTS", 2_000)
+    tags = spark.createDataFrame([(u, i, f"tag {(u + i) % 11}", 0) for u in range(5) for i in range(50)], "user_id long, item_id long, tag string, ts long")
+    formed = []
+    nearest = item_blocks.nearest
+    monkeypatch.setattr(item_blocks, "nearest", lambda *a: formed.append(nearest(*a)) or formed[-1])
+    movies = spark.createDataFrame([(1, "One")], "item_id long, title string")
+    assert similar_titles.similar_by_tags(tags, movies, n=2).count() == 100
+    assert max(r["count"] for r in formed[0].groupBy("item_i").count().collect()) < 20
