@@ -7,7 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from sparkrec.operators import item_blocks, knn, similar_titles
+from sparkrec.operators import item_blocks, knn, prepare, similar_titles
+from sparkrec.plans import evaluation, profiling
 
 ROWS = [(u, i, float((u * 7 + i * 3) % 9 + 1) / 2) for u in range(40) for i in range(60) if (u * u + 5 * i) % 7 < 3]
 
@@ -103,3 +104,9 @@ def test_similar_titles_shuffle_only_the_best_pairs(spark, monkeypatch):
     movies = spark.createDataFrame([(1, "One")], "item_id long, title string")
     assert similar_titles.similar_by_tags(tags, movies, n=2).count() == 100
     assert max(r["count"] for r in formed[0].groupBy("item_i").count().collect()) < 20
+
+
+def test_errors_of_neighbour_predictions_shuffle_no_pairs(spark, sf0001):
+    errors = evaluation.knn_evaluate(spark, sf0001)
+    assert pairs_stay(errors)
+    assert errors.first().n_scored == prepare.filter_known_pairs(*profiling.usable_time_sides(spark, sf0001)).count()
