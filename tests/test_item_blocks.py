@@ -110,3 +110,16 @@ def test_errors_of_neighbour_predictions_shuffle_no_pairs(spark, sf0001):
     errors = evaluation.knn_evaluate(spark, sf0001)
     assert pairs_stay(errors)
     assert errors.first().n_scored == prepare.filter_known_pairs(*profiling.usable_time_sides(spark, sf0001)).count()
+
+
+def test_reasons_shuffle_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(item_blocks, "GROUP_PRODUCTS", 2_000)
+    train = spark.createDataFrame(ROWS, "user_id long, item_id long, rating double")
+    recs = spark.createDataFrame([(u, 1, u) for u in range(40)], "user_id long, rank int, item_id long")
+    found = similar_titles.recommendation_reasons(recs, train, spark.createDataFrame([(1, "One")], "item_id long, title string"), n=2)
+    assert pairs_stay(found)
+    sims, expected = plain_similarity(), set()
+    for u in range(40):
+        liked = sorted((-round(sims.get((u, i), 0.0), 9), i) for v, i, r in ROWS if v == u and r >= 4 and i != u)
+        expected |= {(u, n, i) for n, (s, i) in enumerate(liked[:2], 1) if s < 0}
+    assert {(r.user_id, r.reason_rank, r.reason_item_id) for r in found.collect()} == expected and expected
