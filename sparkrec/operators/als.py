@@ -3,6 +3,10 @@
 MLlib's ALS partitions both factor matrices into blocks and solves each block's
 normal equations on the executors; ``regParam`` is scaled by each user's and item's
 number of ratings. Ids must fit 32 bits, which the rating store promises.
+
+In every iteration a vector is shuffled once for each block that needs it. So blocks are few,
+whatever the number of cores, and each iteration ends with a checkpoint, after which MLlib
+deletes what was shuffled before.
 """
 
 from __future__ import annotations
@@ -15,6 +19,12 @@ from pyspark.sql import functions as F
 
 from sparkrec.functions.columns import RATING_MAX, RATING_MIN
 from sparkrec.operators.top_items import top_items
+from sparkrec.session import shared_dir
+
+#: Blocks of users, and of items, of a fit that has the cluster to itself.
+BLOCKS = 8
+#: Ratings that a block holds at most, on average: one task builds it in memory.
+BLOCK_RATINGS = 75_000_000
 
 
 @dataclass(frozen=True)
@@ -27,14 +37,18 @@ class AlsSettings:
     nonnegative: bool = True
     seed: int = 42
     cold_start: str = "drop"
-    num_user_blocks: int | None = None  # by default one for each core, 10 at least
+    num_user_blocks: int | None = None  # by default as many as ``block_count`` says
     num_item_blocks: int | None = None
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 1
+
+
+def block_count(ratings: int, fewest: int = BLOCKS) -> int:
+    """Blocks for so many ratings: ``fewest``, or more if they would grow too large."""
+    return max(fewest, -(-ratings // BLOCK_RATINGS))
 
 
-def build_als(settings: AlsSettings, cores: int) -> ALS:
+def build_als(settings: AlsSettings, blocks: int = BLOCKS) -> ALS:
     """An unfitted explicit-feedback ALS estimator over ``user_id, item_id, rating``."""
-    blocks = max(10, cores)
     return ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -63,7 +77,9 @@ def training_rows(train: DataFrame) -> DataFrame:
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit ALS on usable train rows."""
-    return build_als(settings, train.sparkSession.sparkContext.defaultParallelism).fit(training_rows(train))
+    shared_dir(train.sparkSession)  # without a checkpoint folder nothing is deleted before the end
+    given = settings.num_user_blocks and settings.num_item_blocks
+    return build_als(settings, BLOCKS if given else block_count(train.count())).fit(training_rows(train))
 
 
 def factors(model: ALSModel) -> DataFrame:

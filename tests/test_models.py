@@ -95,6 +95,22 @@ def test_saved_model_rescores_identically(spark, sf001, sides):
     assert back.count() == before.count()
 
 
+def test_fit_keeps_shuffles_of_one_iteration_only(spark):
+    rows = spark.range(4000).selectExpr("id % 80 as user_id", "id % 50 as item_id", "cast(1 + id % 5 as float) as rating")
+    store = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = store.shuffleStatuses().size()
+    model = als.fit_als(rows, als.AlsSettings(rank=2, max_iter=9))
+    assert model.userFactors.count() == 80
+    # Two of the last iteration, and a few for the ratings; every iteration has two.
+    assert store.shuffleStatuses().size() - before <= 12
+
+
+def test_blocks_grow_with_the_ratings_only():
+    assert als.block_count(1) == als.block_count(als.BLOCKS * als.BLOCK_RATINGS) == als.BLOCKS
+    assert als.block_count(20 * als.BLOCK_RATINGS + 1) == 21
+    assert als.build_als(als.AlsSettings()).getNumUserBlocks() == als.BLOCKS
+
+
 def test_load_of_missing_folder_fails(scratch_dir):
     with pytest.raises(Exception):
         als.load_model(scratch_dir + "/nothing-here")
