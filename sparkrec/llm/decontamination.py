@@ -1,7 +1,7 @@
 """Find documents that hold benchmark items, word for word or paraphrased.
 
 Documents are cut into overlapping passages, described by the TF-IDF weights of the words
-that set benchmark items apart. A distributed randomised SVD of a sample of them gives a latent
+that set benchmark items apart. A distributed randomised SVD of all of them gives a latent
 space in which words that occur together lie close, so a passage is near an item even if it
 shares only part of its words. That space has no room for every item where a corpus repeats
 much other text, so two more ways lead to an item: its words as they are, by an index from
@@ -36,8 +36,6 @@ _BLOCK_ITEMS = 2_000
 _AT_A_TIME = 256
 #: Latent dimensions at most.
 _RANK = 512
-#: Passages that the latent space is fitted on, on average; all are searched in it.
-_FITTED_ON = 50_000
 #: Characters of items searched for in one pass, on average; bounds the words of a block.
 _BLOCK_CHARS = 2 << 20
 _WORD = re.compile(r"[^\W_]+")
@@ -294,15 +292,13 @@ def _find_block(docs: DataFrame, items: _Items, rank: int) -> DataFrame:
     seen = _passages(docs, items).checkpoint()
     passages = seen.filter("item is null").select("doc_id", "passage", "terms")
     counts = passages.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas()
-    share = _FITTED_ON / max(1, passages.count())
-    sample = passages.filter(F.pmod(F.xxhash64("doc_id", "passage"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
     often = np.zeros(len(items.terms))
     often[counts["term"]] = counts["count"]
     # Inverse document frequency over the root of the frequency: each word weighs the same in
     # the whole matrix, so what stands out is words that keep company, not frequent words.
     rarity = np.log1p((often.sum() + 1) / (often + 1))
     weights = (rarity / np.sqrt(np.maximum(often, 1))).astype(np.float32)
-    space = latent_space(sample, weights, rank)
+    space = latent_space(passages, weights, rank)
     described = (space * rarity[:, None]).astype(np.float32)
     known = items.known
     wanted = _unit(np.array([described[items.own[k]].sum(0) for k in known], np.float32).reshape(len(known), space.shape[1]))

@@ -276,6 +276,21 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(100 + k, k) for k in range(6)} | {(200, 7)}
 
 
+def test_latent_space_is_fitted_on_all_passages(spark, monkeypatch):
+    shared_dir(spark)
+    fitted_on, fit = [], decontamination.latent_space
+
+    def counted(passages, *rest):
+        fitted_on.append(passages.count())
+        return fit(passages, *rest)
+
+    monkeypatch.setattr(decontamination, "latent_space", counted)
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('maple otter lantern copper ', id) as text")
+    items = spark.createDataFrame([(1, "maple otter lantern copper violet")], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items).count() == 60_000
+    assert fitted_on == [60_000]
+
+
 def test_items_are_found_among_much_repeated_text(spark):
     shared_dir(spark)
     rng = random.Random(9)
