@@ -122,7 +122,9 @@ def test_evaluate_model_agrees_with_parts(spark, sf001):
     for v in (row.precision_at_k, row.recall_at_k, row.ndcg_at_k):
         assert 0.0 <= v <= 1.0
     errs = models.als_predict(spark, sf001)
-    rmse = errs.select(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+    # Both columns are floats: their difference is taken in double precision, or rounding shows.
+    error = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    rmse = errs.select(F.sqrt(F.avg(error ** 2))).first()[0]
     assert math.isclose(row.rmse, rmse, rel_tol=1e-9)
 
 
