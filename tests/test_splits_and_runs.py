@@ -23,6 +23,21 @@ def test_equal_rows_share_a_side_when_prepared(spark, sf001):
     assert abs(split.filter("side = 'train'").count() / split.count() - 0.8) < 0.01
 
 
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _one_heavy_user(spark):
+    rows = [(1, k, 3.0, k) for k in range(500)] + [(2, k, 4.0, None) for k in range(5)] + [(3, None, None, 1)] * 30  # made up for the test
+    return spark.createDataFrame(rows, "user_id long, item_id long, rating float, ts long")
+
+
+def test_active_users_are_kept_without_a_sort(spark):
+    kept = prepare.filter_active_users(_one_heavy_user(spark))
+    assert "ShuffledHashJoin" in _plan(kept) and "Sort" not in _plan(kept)
+    assert Counter(r.user_id for r in kept.collect()) == {1: 500}
+
+
 @pytest.mark.parametrize("chunk", [3, 100_000])
 def test_random_split_decides_copies_one_by_one(spark, monkeypatch, chunk):
     monkeypatch.setattr(prepare, "_REPEAT_CHUNK", chunk)
