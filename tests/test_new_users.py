@@ -41,6 +41,14 @@ def test_top_items_match_brute_force(spark, monkeypatch, longest, n_items):
     assert top_items.top_items(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_vectors_need_no_sorted_ratings(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0)], "user_id long, item_id long, rating float")
+    items = spark.createDataFrame([(1, [1.0, 2.0])], "id int, features array<float>")
+    vectors = new_users.user_vectors(items, ratings, rank=2)
+    assert "SortMergeJoin" not in vectors._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lists_equal_those_of_the_model(spark, sf001):
     model = models.fitted_als(spark, sf001)
     own = {(r.user_id, r["rank"]): r for r in top_items.top_items(model.userFactors, model.itemFactors, 10).collect()}
