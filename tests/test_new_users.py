@@ -41,6 +41,14 @@ def test_top_items_match_brute_force(spark, monkeypatch, longest, n_items):
     assert top_items.top_items(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_similar_lengths_share_a_band(monkeypatch):
+    monkeypatch.setattr(top_items, "_ITEMS", 100)
+    counts = [(level, 10) for level in range(20)] + [(30, 250)]
+    # A user meets three bands, one of them in three parts, not a level at a time.
+    assert top_items._bands(counts) == [(0, 9, 1), (10, 19, 1), (30, 30, 3)]
+    assert top_items._bands([]) == []
+
+
 def test_vectors_need_no_sorted_ratings(spark):
     ratings = spark.createDataFrame([(1, 1, 4.0)], "user_id long, item_id long, rating float")
     items = spark.createDataFrame([(1, [1.0, 2.0])], "id int, features array<float>")
