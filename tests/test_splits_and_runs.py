@@ -38,6 +38,13 @@ def test_active_users_are_kept_without_a_sort(spark):
     assert Counter(r.user_id for r in kept.collect()) == {1: 500}
 
 
+@pytest.mark.parametrize("mode, rows", [("random", 500), ("time", 500)])
+def test_splits_are_prepared_without_a_sort(spark, mode, rows):
+    split = prepare.prepare_splits(_one_heavy_user(spark), mode=mode)
+    assert "ShuffledHashJoin" in _plan(split) and "Sort" not in _plan(split)
+    assert split.count() == rows
+
+
 @pytest.mark.parametrize("chunk", [3, 100_000])
 def test_random_split_decides_copies_one_by_one(spark, monkeypatch, chunk):
     monkeypatch.setattr(prepare, "_REPEAT_CHUNK", chunk)
