@@ -110,3 +110,13 @@ def test_new_users_get_lists(spark, sf001):
     assert set(got.user_id) == {r.user_id for r in rated.collect()}
     assert (got.groupby("user_id")["rank"].apply(sorted).map(lambda ranks: ranks == list(range(1, 11)))).all()
     assert (got.sort_values("rank").groupby("user_id").score.diff().fillna(0) <= 0).all()
+
+
+def test_few_scores_are_summed_one_by_one():
+    rng = np.random.default_rng(5)
+    users, items = (rng.exponential(1, shape).astype(np.float32) for shape in ((50, 10), (4_096, 10)))
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    user, item = top_items._candidates(users, items, 10)
+    exact = users.astype(float) @ items.T.astype(float)
+    assert {(u, i) for u in range(50) for i in np.argsort(-exact[u])[:10]} <= set(zip(user, item, strict=True))
+    assert len(user) < 50 * 100
