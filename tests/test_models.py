@@ -180,3 +180,13 @@ def test_biased_mf_unknown_terms_are_zero(spark):
     rows = {(r.user_id, r.item_id): r for r in biased_mf.predict(model, test).collect()}
     assert math.isclose(rows[(3, 30)].prediction, 3.5, rel_tol=1e-9)
     assert 0.5 <= rows[(1, 10)].prediction <= 5.0
+
+
+def test_rows_are_scored_without_a_sort(spark, sf001):
+    model = models.fitted_als(spark, sf001)
+    _, test = profiling.usable_time_sides(spark, sf001)
+    scored = als.predict(model, test)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    theirs = model.transform(test).select(*scored.columns)
+    assert scored.exceptAll(theirs).isEmpty() and theirs.exceptAll(scored).isEmpty()
