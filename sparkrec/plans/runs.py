@@ -249,10 +249,9 @@ def prepare_splits(spark: SparkSession, folder: str, mode: str = "random") -> Da
         sinks.write_table(split.filter(F.col("side") == side).drop("side"), f"{out}/{side}")
     train = spark.read.parquet(f"{out}/train")
     test = spark.read.parquet(f"{out}/test")
-    kept = prepare.filter_active_users(tables.ratings(spark, folder), MIN_USER_RATINGS)
-    report = kept.select(
-        F.count_distinct("user_id").alias("kept_users"),
-        F.count(F.lit(1)).alias("kept_rows"),
+    report = prepare.active_users(tables.ratings(spark, folder), MIN_USER_RATINGS).select(
+        F.count(F.lit(1)).alias("kept_users"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("kept_rows"),
         train.select(F.count(F.lit(1))).scalar().alias("train_rows"),
         test.select(F.count(F.lit(1))).scalar().alias("test_rows"),
     )

@@ -91,3 +91,13 @@ def test_model_comparison_scores_all_models(spark, sf0001):
     rows = {r.model: r for r in runs.model_comparison(spark, sf0001).collect()}
     assert set(rows) == {"global_mean", "als", "biased_mf", "item_knn"}
     assert all(r.rmse >= r.mae > 0 and r.n_scored > 0 for r in rows.values())
+
+
+def test_users_are_joined_once_when_splits_are_prepared(spark, scratch_dir, monkeypatch):
+    _one_heavy_user(spark).write.parquet(f"{scratch_dir}/ratings.parquet")
+    joined, keep = [], prepare.filter_active_users
+    monkeypatch.setattr(prepare, "filter_active_users", lambda *a: joined.append(a) or keep(*a))
+    assert runs.prepare_splits(spark, scratch_dir, mode="time").count() == 500
+    report = spark.read.json(f"{run_folder(spark, scratch_dir)}/prepared_time/report").first()
+    assert (report.kept_users, report.kept_rows, report.train_rows, report.test_rows) == (1, 500, 500, 0)
+    assert len(joined) == 1
