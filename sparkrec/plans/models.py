@@ -87,18 +87,17 @@ def recommendations_with_titles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def evaluate_als(model, train: DataFrame, test: DataFrame, k: int = K, threshold: float = THRESHOLD) -> DataFrame:
-    """RMSE, MAE, precision, recall and NDCG at ``k`` of one model, in one row."""
-    errors = metrics.rating_errors(als.predict(model, test))
-    lists = als.recommend_all_users(model, n=k)
+def evaluate_als(
+    model, train: DataFrame, test: DataFrame, k: int = K, threshold: float = THRESHOLD, lists: DataFrame | None = None
+) -> DataFrame:
+    """RMSE, MAE, precision, recall and NDCG at ``k`` of one model, in one row.
+
+    ``lists`` are the model's top-``k`` lists, if they are at hand.
+    """
+    errors = metrics.rating_errors(als.predict(model, test)).select("rmse", "mae")
+    lists = als.recommend_all_users(model, n=k) if lists is None else lists
     ranking = metrics.ranking_summary(metrics.per_user_ranking_metrics(lists, test, k, threshold), k)
-    return errors.select(
-        "rmse",
-        "mae",
-        ranking.select("precision_at_k").scalar().alias("precision_at_k"),
-        ranking.select("recall_at_k").scalar().alias("recall_at_k"),
-        ranking.select("ndcg_at_k").scalar().alias("ndcg_at_k"),
-    )
+    return errors.crossJoin(ranking)  # one row each
 
 
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
