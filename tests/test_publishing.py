@@ -79,3 +79,14 @@ def test_validation_keeps_every_row_and_counts_reasons(spark, sf001):
     assert rows.drop("reason").exceptAll(given).isEmpty() and rows.count() == given.count()
     counts = spark.read.json(f"{run_folder(spark, sf001)}/validation/counts").collect()
     assert {(r.reason, r["count"]) for r in counts} == {tuple(r) for r in rows.groupBy("reason").count().collect()}
+
+
+def test_checked_lists_are_the_published_ones(spark, sf0001, scratch_dir, monkeypatch):
+    made, lists = [], als.recommend_all_users
+    monkeypatch.setattr(als, "recommend_all_users", lambda *a, **k: made.append(a) or lists(*a, **k))
+    sides = profiling.usable_time_sides(spark, sf0001)
+    model = models.fitted_als(spark, sf0001)
+    assert models.publish_checked_model(model, *sides, scratch_dir, rmse_target=9.0, precision_target=0.0).first().published
+    assert len(made) == 1
+    published = models.published_lists(spark, scratch_dir)
+    assert published.exceptAll(lists(model, n=10)).isEmpty() and published.count() == 10 * model.userFactors.count()
