@@ -101,3 +101,10 @@ def test_users_are_joined_once_when_splits_are_prepared(spark, scratch_dir, monk
     report = spark.read.json(f"{run_folder(spark, scratch_dir)}/prepared_time/report").first()
     assert (report.kept_users, report.kept_rows, report.train_rows, report.test_rows) == (1, 500, 500, 0)
     assert len(joined) == 1
+
+
+def test_experiment_works_lists_out_once(spark, sf0001, monkeypatch):
+    made, lists = [], als.recommend_all_users
+    monkeypatch.setattr(als, "recommend_all_users", lambda *a, **k: made.append(a) or lists(*a, **k))
+    runs.experiment_run(spark, sf0001)
+    assert len(made) == 1
